@@ -1,0 +1,18 @@
+"""Reference SQL for queries whose result plain SQL can state, used as tests.
+
+Each statement runs over the input tables registered as views under their
+own names and must return the same rows as the DataFrame job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).parent / "sql"
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> SQL text, from the .sql files beside this module."""
+    if not _SQL_DIR.is_dir():
+        return {}
+    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
