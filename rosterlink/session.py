@@ -28,11 +28,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "rosterlink"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "rosterlink",
+    extra_conf: dict | None = None,
 ) -> SparkSession:
     """A session configured the way the jobs expect (used by tests and local runs)."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

@@ -24,13 +24,20 @@ _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ORDER = [c.split()[0] for c in AUDIT_SCHEMA.split(", ")]
 
 
-def _csv_options(reader_or_writer):
-    return (
+# NULL is written as \N so that it stays distinct from an empty string ('' table names).
+_NULL_TOKEN = "\\N"
+
+
+def _csv_options(reader_or_writer, writing: bool = False):
+    opts = (
         reader_or_writer.option("header", True)
         .option("timestampFormat", _TS_FORMAT)
-        .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", _NULL_TOKEN)
     )
+    if writing:
+        return opts.option("emptyValue", '""').option("quoteAll", True)
+    return opts.option("multiLine", True).option("emptyValue", "")
 
 
 def read_audit_log(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -56,7 +63,7 @@ def write_audit_rows(rows: DataFrame, log_dir: str) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         _csv_options(
-            rows.select(*_ORDER).coalesce(1).write.mode("overwrite").partitionBy("run_id")
+            rows.select(*_ORDER).coalesce(1).write.mode("overwrite").partitionBy("run_id"), writing=True
         ).csv(log_dir)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

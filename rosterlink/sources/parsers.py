@@ -57,7 +57,7 @@ def csv_cells(content: bytes):
     header yield NULL for the missing trailing fields; blank lines are skipped.
     """
     text = content.decode("utf-8-sig")
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+    reader = csv.reader(io.StringIO(text, newline=""), strict=True)
     header = None
     row_no = 0
     for record in reader:
