@@ -358,19 +358,35 @@ def logon_age_quantiles(directory: DataFrame, as_of, accuracy: int = 10_000) ->
     )
 
 
-def approx_distinct_people(silver_credentials: DataFrame, rsd: float = 0.01) -> DataFrame:
+# log2 of HyperLogLog buckets: about 0.8% relative standard error.
+SKETCH_LG_K = 14
+
+_SKETCHABLE = {"int", "bigint", "string", "binary"}
+
+
+def distinct_estimate(col: Column, dtype: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Mergeable HyperLogLog estimate of distinct non-NULL values (DataSketches).
+
+    Small cardinalities are counted exactly by the sketch's list mode; other
+    types are hashed through their text form, which is lossless.
+    """
+    value = col if dtype in _SKETCHABLE else col.cast("string")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
+
+
+def approx_distinct_people(silver_credentials: DataFrame) -> DataFrame:
     return (
         reconcile.keyed_credentials(silver_credentials)
         .where(F.col("emplid").isNotNull())
         .groupBy("mission_area")
-        .agg(F.approx_count_distinct("emplid", rsd).cast("double").alias("people_estimate"))
+        .agg(distinct_estimate(F.col("emplid"), "int").alias("people_estimate"))
     )
 
 
-def column_profile(frames: dict[str, DataFrame], rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def column_profile(frames: dict[str, DataFrame], exact_below: int = 200) -> DataFrame:
     """Exact non-NULL counts and distinct estimates for every column of every table.
 
-    One pass computes counts and HyperLogLog estimates.  Columns whose
+    One pass computes counts and HyperLogLog sketches.  Columns whose
     estimate is small get an exact distinct count in a second pass, through
     a set whose size that estimate bounds, so low-cardinality columns are exact.
     """
@@ -378,9 +394,9 @@ def column_profile(frames: dict[str, DataFrame], rsd: float = 0.01, exact_below:
     rows = []
     for table, df in frames.items():
         exprs = []
-        for i, name in enumerate(df.columns):
+        for i, (name, dtype) in enumerate(df.dtypes):
             c = F.col(f"`{name}`")
-            exprs += [F.count(c).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}")]
+            exprs += [F.count(c).alias(f"n{i}"), distinct_estimate(c, dtype).alias(f"d{i}")]
         stats = df.agg(*exprs).first()
         small = [i for i, _ in enumerate(df.columns) if stats[f"d{i}"] < exact_below]
         exact = {}
