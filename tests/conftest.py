@@ -41,3 +41,6 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="rosterlink-case-")
+
+sys.path.insert(0, str(Path(__file__).resolve().parent))
+os.environ.setdefault("TZ", "UTC")
