@@ -5,8 +5,11 @@ person's profile is the sorted set of their overall statuses and review
 notes in the report.  For each profile seen often enough among trained
 people the most frequent decision is suggested, with its share as the
 confidence; rarer profiles fall back to the person's first note, and then
-to the overall most frequent decision.  Training and scoring are both
-aggregations and equi-joins on small per-profile tables.
+to the overall most frequent decision.  Whether profile votes are used at
+all is decided on a validation split of the trained people, so the model
+falls back to the majority decision when profiles carry no signal.
+Training and scoring are aggregations and equi-joins on small per-profile
+tables.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.operators.reports import latest_decisions
 
-MIN_SUPPORT = 5
+MIN_SUPPORT = 30
 HOLDOUT_MODULUS = 5
 
 
@@ -51,8 +54,13 @@ def _votes(train: DataFrame, key: str) -> DataFrame:
     )
 
 
-def fit_and_predict(profiles: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
-    """Predict a decision for `targets` (emplid, fine, coarse) from labelled `profiles`."""
+def fit_and_predict(
+    profiles: DataFrame, labels: DataFrame, targets: DataFrame, use_profiles: bool = True
+) -> DataFrame:
+    """Predict a decision for `targets` (emplid, fine, coarse) from labelled `profiles`.
+
+    With use_profiles=False every target gets the overall majority decision.
+    """
     train = profiles.join(labels, "emplid")
     fine, coarse = _votes(train, "fine"), _votes(train, "coarse")
     per_decision = train.groupBy("decision").agg(F.count(F.lit(1)).alias("n"))
@@ -63,8 +71,8 @@ def fit_and_predict(profiles: DataFrame, labels: DataFrame, targets: DataFrame)
     prior_decision = prior.select("decision").scalar()
     prior_conf = prior.select("confidence").scalar()
     scored = targets.join(fine, "fine", "left").join(coarse, "coarse", "left")
-    use_fine = F.col("fine_support") >= MIN_SUPPORT
-    use_coarse = F.col("coarse_support") >= MIN_SUPPORT
+    use_fine = F.lit(use_profiles) & (F.col("fine_support") >= MIN_SUPPORT)
+    use_coarse = F.lit(use_profiles) & (F.col("coarse_support") >= MIN_SUPPORT)
     return scored.select(
         "emplid",
         F.when(use_fine, F.col("fine_decision"))
@@ -87,18 +95,41 @@ def split_labels(gold: DataFrame, decisions: DataFrame):
     return profiles, labels.where(~held), labels.where(held)
 
 
+def _accuracy(predicted: DataFrame, truth: DataFrame) -> float:
+    row = predicted.join(truth.select("emplid", F.col("decision").alias("truth")), "emplid").agg(
+        F.avg((F.col("decision") == F.col("truth")).cast("double"))
+    ).first()
+    return float(row[0] or 0.0)
+
+
+def profiles_help(profiles: DataFrame, train: DataFrame) -> bool:
+    """Model selection inside the training people: do profile votes beat the majority?
+
+    Fits on training people with emplid % 5 in (2, 3, 4) and validates on
+    those with emplid % 5 == 1; profile votes are used only if they win there.
+    """
+    inner = F.pmod(F.col("emplid"), F.lit(HOLDOUT_MODULUS)) == 1
+    fit, check = train.where(~inner), train.where(inner)
+    targets = profiles.join(check.select("emplid"), "emplid")
+    with_profiles = _accuracy(fit_and_predict(profiles, fit, targets, True), check)
+    majority = _accuracy(fit_and_predict(profiles, fit, targets, False), check)
+    return with_profiles > majority
+
+
 def suggest_decisions(gold: DataFrame, decisions: DataFrame) -> DataFrame:
     """A decision and confidence for every person needing review who has no decision yet."""
     profiles, train, _ = split_labels(gold, decisions)
     decided = latest_decisions(decisions).select("emplid")
     targets = profiles.where(F.col("needs_review") == 1).join(decided, "emplid", "left_anti")
-    return fit_and_predict(profiles, train, targets)
+    return fit_and_predict(profiles, train, targets, profiles_help(profiles, train))
 
 
 def holdout_accuracy(gold: DataFrame, decisions: DataFrame) -> tuple[float, float]:
     """(model accuracy, majority-baseline accuracy) on the held-out people."""
     profiles, train, held = split_labels(gold, decisions)
-    predicted = fit_and_predict(profiles, train, profiles.join(held.select("emplid"), "emplid"))
+    predicted = fit_and_predict(
+        profiles, train, profiles.join(held.select("emplid"), "emplid"), profiles_help(profiles, train)
+    )
     truth = held.select("emplid", F.col("decision").alias("truth"))
     majority = train.groupBy("decision").count().orderBy(F.col("count").desc(), F.col("decision").desc()).first()[0]
     scored = predicted.join(truth, "emplid").agg(
