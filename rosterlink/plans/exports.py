@@ -25,13 +25,19 @@ def export_review_files(gold: DataFrame, out_dir: str) -> DataFrame:
         .write.mode("overwrite")
         .partitionBy("area")
         .option("header", True)
+        .option("escape", '"')
         .csv(out_dir)
     )
-    written = gold.sparkSession.read.option("header", True).csv(out_dir)
+    written = _reader(gold.sparkSession).csv(out_dir)
     return written.groupBy("mission_area").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _reader(spark):
+    """CSV reader matching the export: header, quoted fields with embedded line breaks."""
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+
+
 def read_area(spark, out_dir: str, area: str | None) -> DataFrame:
     """Read back one area's export with the gold column order."""
     folder = f"{out_dir.rstrip('/')}/area={area or NO_AREA}"
-    return spark.read.option("header", True).csv(folder).select(*[F.col(f"`{c}`") for c in GOLD_COLUMNS])
+    return _reader(spark).csv(folder).select(*[F.col(f"`{c}`") for c in GOLD_COLUMNS])
