@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions import rules
 from rosterlink.functions.keys import normalize_key
-from rosterlink.operators.skew import HOT_ROWS, skew_safe_left_join
+from rosterlink.operators.skew import HOT_ROWS, find_hot_keys, skew_safe_left_join
 
 # Raw directory ids that mark service accounts and can never be matched.
 UNUSABLE_DIRECTORY_IDS = ("", "0.0")
@@ -167,8 +167,9 @@ def master_status(
         F.col("ingest_date").alias("ad_ingest_date"),
     )
 
-    joined = skew_safe_left_join(roster, creds, "emplid", "u_emplid", hot_rows)
-    joined = skew_safe_left_join(joined, accounts, "emplid", "a_emplid", hot_rows)
+    hot = find_hot_keys({"creds": (creds, "u_emplid"), "accounts": (accounts, "a_emplid")}, hot_rows)
+    joined = skew_safe_left_join(roster, creds, "emplid", "u_emplid", hot_rows, hot["creds"])
+    joined = skew_safe_left_join(joined, accounts, "emplid", "a_emplid", hot_rows, hot["accounts"])
     joined = joined.withColumns(
         {
             "missing_usaccess": F.col("u_emplid").isNull().cast("int"),

@@ -25,30 +25,62 @@ HOT_ROWS = 200_000
 MAX_HOT_KEYS = 100_000
 
 
+def find_hot_keys(
+    sides: dict[str, tuple[DataFrame, str]], hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS
+) -> dict[str, list[tuple]]:
+    """Hot keys of several join sides in one job: side name -> [(key, salt buckets)].
+
+    Keys are counted with a partial aggregate (only the key column is read);
+    the result holds at most rows / hot_rows keys per side and is checked.
+    """
+    parts = [
+        df.select(F.lit(name).alias("_side"), F.col(key).cast("bigint").alias("_key"))
+        for name, (df, key) in sides.items()
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    hot = (
+        union.where(F.col("_key").isNotNull())
+        .groupBy("_side", "_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select("_side", "_key", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
+    )
+    rows = hot.limit(max_hot_keys + 1).collect()
+    if len(rows) > max_hot_keys:
+        raise ValueError(f"more than {max_hot_keys} hot join keys; raise hot_rows")
+    found: dict[str, list[tuple]] = {name: [] for name in sides}
+    for r in rows:
+        found[r["_side"]].append((r["_key"], r["_salts"]))
+    return found
+
+
 def skew_safe_left_join(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
     right_key: str,
     hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    hot_keys: list[tuple] | None = None,
 ) -> DataFrame:
     """`left LEFT JOIN right ON left_key = right_key`, salting the right side's hot keys.
 
-    Column names of the two sides must be distinct.  Without hot keys this
-    is the plain join plan.
+    Column names of the two sides must be distinct.  `hot_keys` may come from
+    `find_hot_keys`; without hot keys this is the plain join plan.
     """
     spark = left.sparkSession
-    counts = right.where(F.col(right_key).isNotNull()).groupBy(right_key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_rows).select(
-        F.col(right_key).alias("_hot_key"), F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")
-    )
-    hot_keys = hot.limit(max_hot_keys + 1).collect()
+    if hot_keys is None:
+        hot_keys = find_hot_keys({"right": (right, right_key)}, hot_rows)["right"]
     if not hot_keys:
         return left.join(right, F.col(left_key) == F.col(right_key), "left")
-    if len(hot_keys) > max_hot_keys:
-        raise ValueError(f"more than {max_hot_keys} hot join keys; raise hot_rows")
-    buckets = F.broadcast(spark.createDataFrame(hot_keys, hot.schema))
+    key_type = right.schema[right_key].dataType
+    buckets = F.broadcast(
+        spark.createDataFrame(hot_keys, "_hot_key bigint, _salts int").select(
+            F.col("_hot_key").cast(key_type).alias("_hot_key"), "_salts"
+        )
+    )
+    present = right.where(F.col(right_key).isNotNull()).select(right_key).distinct()
 
     right_cols = right.columns
     salted_right = (
@@ -78,7 +110,7 @@ def skew_safe_left_join(
         (F.col(left_key) == F.col(right_key)) & (F.col("_l_salt") == F.col("_r_salt")),
         "inner",
     ).drop("_l_salt", "_r_salt")
-    right_keys = counts.select(F.col(right_key).alias("_rk"))
+    right_keys = present.select(F.col(right_key).alias("_rk"))
     unmatched = left.join(right_keys, F.col(left_key) == F.col("_rk"), "left_anti")
     for field in right.schema.fields:
         unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
