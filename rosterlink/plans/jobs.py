@@ -390,6 +390,10 @@ def roster_version_diff(spark, folder):
     return diff(_landed(spark, folder), _t(spark, folder, "file_routes"))
 
 
+# Catalog databases of the daily-refresh job, apart from the other jobs' tables.
+_DAILY_DATABASES = {"database": "daily_bronze", "silver_database": "daily_silver", "gold_database": "daily_gold"}
+
+
 def resume_after_stop(spark, folder):
     """A daily refresh stopped after its first bronze table, then rerun to completion.
 
@@ -409,11 +413,11 @@ def resume_after_stop(spark, folder):
     try:
         refresh.refresh_all(
             spark, landed, routes, directory(spark, folder), root, RUN_TIME, REPORT_DATE,
-            database="bronze_daily", on_table_loaded=stop_after_first,
+            on_table_loaded=stop_after_first, **_DAILY_DATABASES,
         )
     except Stopped:
         pass
     refresh.refresh_all(
-        spark, landed, routes, directory(spark, folder), root, RUN_TIME, REPORT_DATE, database="bronze_daily"
+        spark, landed, routes, directory(spark, folder), root, RUN_TIME, REPORT_DATE, **_DAILY_DATABASES
     )
     return refresh.log_of(spark, root)

@@ -35,6 +35,8 @@ def refresh_all(
     as_of,
     database: str = "bronze",
     on_table_loaded=None,
+    silver_database: str = "silver",
+    gold_database: str = "gold",
 ) -> DataFrame:
     """Run every stage and return the stored gold report.
 
@@ -50,18 +52,18 @@ def refresh_all(
     if ROSTER_TABLE not in loaded:
         raise RuntimeError("no roster snapshot in bronze; gold not refreshed")
     roster = cleanse.silver_roster(loaded.pop(ROSTER_TABLE), now)
-    roster = tables.overwrite_snapshot(spark, roster, "silver.roster", f"{root}/silver")
+    roster = tables.overwrite_snapshot(spark, roster, f"{silver_database}.roster", f"{root}/silver")
     creds = cleanse.silver_credentials(
         {name.replace("_bronze", ""): df for name, df in loaded.items()}, now
     )
     if creds is not None:
-        creds = tables.overwrite_snapshot(spark, creds, "silver.credentials", f"{root}/silver")
-    elif spark.catalog.tableExists("silver.credentials"):
-        creds = spark.table("silver.credentials")
+        creds = tables.overwrite_snapshot(spark, creds, f"{silver_database}.credentials", f"{root}/silver")
+    elif spark.catalog.tableExists(f"{silver_database}.credentials"):
+        creds = spark.table(f"{silver_database}.credentials")
     else:
         raise RuntimeError("no credential feed in bronze; gold not refreshed")
     gold = reconcile.master_status(roster, creds, directory, as_of)
-    return tables.overwrite_snapshot(spark, gold, "gold.master_status", f"{root}/gold")
+    return tables.overwrite_snapshot(spark, gold, f"{gold_database}.master_status", f"{root}/gold")
 
 
 def log_of(spark: SparkSession, root: str) -> DataFrame:
