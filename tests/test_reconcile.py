@@ -117,3 +117,12 @@ def test_plan_has_no_python_or_cartesian(spark):
     plan = reconcile.master_status(roster, creds, directory, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Cartesian" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_directory_filter_reaches_the_scan(spark, data_dir):
+    from rosterlink.plans import common
+
+    gold = common.master_status(spark, str(data_dir / "sf0.001"))
+    plan = gold._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(employeeid)" in plan
+    assert "BatchEvalPython" not in plan and "Cartesian" not in plan
