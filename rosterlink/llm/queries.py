@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.llm import quality
+from rosterlink.llm import near_dedup, packing, quality, token_files
 from rosterlink.llm.tables import read_table
+from rosterlink.llm.tokens import default_tokenizer
+from rosterlink.session import work_dir
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +22,27 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_marks",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and whether it is the one to keep."""
+    found = near_dedup.near_duplicates(read_table(spark, folder, "documents"), k=3, percent=85)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, read back from token files."""
+    path = f"{work_dir(spark, 'token_files')}/tokens"
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, default_tokenizer())
+    return token_files.with_checksums(token_files.read_token_files(spark, path))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), default_tokenizer())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
