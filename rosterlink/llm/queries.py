@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.llm import near_dedup, packing, quality, token_files
+from rosterlink.llm import decontaminate, near_dedup, packing, quality, secret_scan, token_files
 from rosterlink.llm.tables import read_table
 from rosterlink.llm.tokens import default_tokenizer
 from rosterlink.session import work_dir
@@ -46,3 +46,32 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The places of secrets in every document, with counts and a checksum of those found by pattern."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"), secret_scan.default_ranks())
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "random")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    joined = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(joined(by_pattern), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, too, and in which."""
+    found = decontaminate.benchmark_overlap(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    names = F.sort_array(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        decontaminate.contaminated().alias("contaminated"),
+    )
