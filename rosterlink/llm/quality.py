@@ -32,8 +32,8 @@ PRIOR_ROWS = 100.0
 SKETCH_K = 800
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(row, the measures below) for each document; `row` is the input row as a struct.
+def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("*",)) -> DataFrame:
+    """(row, the measures below) for each document; `row` is a struct of the columns to keep.
 
     n_words, word_chars      words (runs without ASCII white space), their code points
     n_symbols                characters of #*$%&|<>
@@ -46,7 +46,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     spaces = " \t\n\x0b\f\r"
     split = docs.select(
-        F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text")
+        F.struct(*keep).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text")
     ).select("row", "text", F.btrim("text", F.lit(spaces)).alias("trimmed"))
     worded = split.select(
         "row",
@@ -149,20 +149,22 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
     return joined.select("lang", "source", *ranges)
 
 
-def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("*",)) -> DataFrame:
     """(row, measures, base_failed, kept) for each document, repeated rows included.
 
+    `row` holds the columns that `keep` names, `lang` and `source` among them.
+
     `kept` is false for a text that fails the fixed rules or is an outlier of
     its (language, source) group; NULL languages and sources are groups too.
     An empty table gives an empty result.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
     measured = stored(
-        measure(docs, text).select(
+        measure(docs, text, keep).select(
             "*",
             base_failed().alias("base_failed"),
-            F.col("row")[lang].alias("lang"),
-            F.col("row")[source].alias("source"),
+            F.col("row.lang").alias("lang"),
+            F.col("row.source").alias("source"),
             (F.col("n_marks") / words).alias("marks_per_word"),
             (F.col("word_chars") / words).alias("mean_word_chars"),
             (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_line_share"),

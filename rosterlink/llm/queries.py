@@ -9,16 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.llm import decontaminate, near_dedup, packing, quality, secret_scan, token_files
-from rosterlink.llm.tables import read_table
+from rosterlink.llm import (
+    chat,
+    decontaminate,
+    licenses,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    token_files,
+    url_rules,
+    warc,
+)
+from rosterlink.llm.tables import read_table, stored
 from rosterlink.llm.tokens import default_tokenizer
 from rosterlink.session import work_dir
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the verdict of the quality rules for every document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    return quality.judge(docs).select(
+    docs = read_table(spark, folder, "documents")
+    return quality.judge(docs, keep=("doc_id", "lang", "source")).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_marks",
     )
@@ -75,3 +86,46 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         decontaminate.contaminated().alias("contaminated"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the WARC archives of all pages hold about each page."""
+    path = work_dir(spark, "warc")
+    archives = stored(warc.write_archives(read_table(spark, folder, "pages"), path), "archives")
+    return warc.read_archives(archives, path, with_payload=False).select(
+        F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+URL_RULES = [
+    ("net/", "block"),
+    ("example.net/en/", "allow"),
+    ("example.com/de/", "block"),
+    ("org/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule that decides on each page's URL, and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return licenses.license_notices(read_table(spark, folder, "documents")).select(
+        "row.doc_id", "n_words", F.col("n_exact").alias("n_base"), "first_word", "last_word",
+        F.array_join("exact_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Counts and checksums of every conversation, read back from its training windows."""
+    read = chat.read_back(chat.windows(turns))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars",
+    )
