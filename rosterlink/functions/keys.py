@@ -21,8 +21,9 @@ from pyspark.sql.types import (
     ShortType,
 )
 
-# An optional sign, digits, then an optional fraction; group 1 is the integer part.
-KEY_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+# An optional sign, digits, then an optional fraction, and nothing after (\z, as $ would
+# let a line break pass); group 1 is the integer part.
+KEY_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 # Outer U+0020 spaces only; tabs and no-break spaces are part of the value.
 _OUTER_SPACES = r"^ +| +$"

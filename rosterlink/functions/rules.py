@@ -37,7 +37,7 @@ NOTE_COMING_BACK = "Coming back noted in AD description"
 NOTE_UNUSUAL_PIV = "Unusual PIV issuance status"
 
 # A date alone, or a date followed by a space or 'T' and a time of day.
-EXPIRY_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?)?$"
+EXPIRY_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]*)?)?)?\z"
 
 
 def as_date(value: dt.date | str | Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from rosterlink.functions.keys import key_text
+from rosterlink.functions.rules import parse_expiry
 
 # Roster columns carried to silver; the account number appears under either name.
 ROSTER_COLUMNS = (
@@ -36,6 +37,9 @@ ROSTER_COLUMNS = (
     "Justify",
     "Description",
 )
+# Id columns are text in silver whatever type an export's digits were given, so
+# that all of them reach the key rule in plain digits.
+ID_COLUMNS = ("ID", "Employee_ID")
 
 
 def _q(name: str) -> Column:
@@ -84,12 +88,24 @@ def drop_empty_rows(df: DataFrame) -> DataFrame:
     return df.where(reduce(lambda a, b: a | b, present))
 
 
+def ids_as_text(df: DataFrame) -> DataFrame:
+    """The id columns as text: 12345678.0 becomes '12345678'."""
+    typed = {f.name: key_text(_q(f.name), f.dataType) for f in df.schema.fields if f.name in ID_COLUMNS}
+    return df.withColumns(typed) if typed else df
+
+
 def silver_roster(bronze: DataFrame, now=None, wanted=ROSTER_COLUMNS, trim: bool = True) -> DataFrame:
-    """Roster silver: allow-listed columns, trimmed, all-NULL rows dropped, stamped."""
-    df = select_available(bronze, wanted)
+    """Roster silver: allow-listed columns, trimmed, all-NULL rows dropped, stamped.
+
+    A begin date that an export wrote as ISO text becomes a date.
+    """
+    df = ids_as_text(select_available(bronze, wanted))
     if trim:
         df = trim_strings(df)
-    return drop_empty_rows(df).withColumn("ingest_date", now_literal(now))
+    df = drop_empty_rows(df)
+    if dict(df.dtypes).get("Begin_Date") == "string":
+        df = df.withColumn("Begin_Date", parse_expiry(F.col("Begin_Date")))
+    return df.withColumn("ingest_date", now_literal(now))
 
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
@@ -162,7 +178,7 @@ def silver_credentials(feeds: dict[str, DataFrame], now=None, trim: bool = True)
     if not feeds:
         return None
     tagged = {
-        name: drop_empty_rows(df).withColumn("mission_area", F.lit(feed_area(name)))
+        name: ids_as_text(drop_empty_rows(df)).withColumn("mission_area", F.lit(feed_area(name)))
         for name, df in feeds.items()
     }
     combined = union_feeds(tagged)

@@ -2,11 +2,6 @@
 
 Nodes are prefixed identifiers ('emp:', 'upn:', 'sam:'); a credential row
 links its id and UPN, a directory row its id, principal name and account.
-Components come from iterative min-label propagation expressed as joins
-and partial aggregations: each round, every node takes the smallest label
-among itself and its neighbours.  A hub such as a shared placeholder id is
-just a hot group key for a map-side-combined `min`, never a list collected
-in one task.  Lineage is cut with a reliable checkpoint every few rounds.
 """
 
 from __future__ import annotations
@@ -18,9 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions.keys import normalize_key
 from rosterlink.operators import reconcile
-from rosterlink.session import cut_lineage
-
-CHECKPOINT_EVERY = 4
+from rosterlink.operators.components import connected_components
 
 
 def _node(prefix: str, value) -> F.Column:
@@ -74,37 +67,6 @@ def identity_edges(silver_roster: DataFrame, silver_credentials: DataFrame, dire
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """node -> smallest node of its component, by label propagation to a fixed point."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both)
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    rounds = 0
-    while True:
-        rounds += 1
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label"
-        )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        )
-        if rounds % CHECKPOINT_EVERY == 0:
-            updated = cut_lineage(updated)
-        else:
-            updated = updated.persist()
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-
-
 def person_components(silver_roster: DataFrame, silver_credentials: DataFrame, directory: DataFrame) -> DataFrame:
     nodes, edges = identity_edges(silver_roster, silver_credentials, directory)
     return connected_components(nodes, edges)

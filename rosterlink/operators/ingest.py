@@ -18,8 +18,6 @@ from rosterlink.operators.cleanse import now_literal
 SUCCESS = "success"
 FAILED_PREFIX = "failed: "
 ERROR_LIMIT = 200
-# Route tables are configuration; larger route sets need a different matcher.
-MAX_ROUTES = 10_000
 
 AUDIT_COLUMNS = (
     "run_id",
@@ -33,27 +31,21 @@ AUDIT_COLUMNS = (
 )
 
 
-def route_expr(file_name: Column, routes: DataFrame) -> tuple[Column, Column]:
-    """(table_name, priority) of the first route whose pattern the name contains, ignoring case.
+def route_files(files: DataFrame, routes: DataFrame) -> DataFrame:
+    """`files` with table_name and priority of the first route whose pattern the name contains, ignoring case.
 
-    Routes are a small configuration table; they are read once and compiled
-    into an ordered CASE chain that runs inside generated code.
+    The routes, in order of priority, are one value of a scalar subquery.
     """
-    if routes.limit(MAX_ROUTES + 1).count() > MAX_ROUTES:
-        raise ValueError(f"more than {MAX_ROUTES} file routes")
-    ordered = routes.orderBy("priority").collect()
-    lowered = F.lower(file_name)
-    table, priority = F.lit(None).cast("string"), F.lit(None).cast("int")
-    for route in reversed(ordered):
-        hit = lowered.contains(route["pattern"].lower())
-        table = F.when(hit, F.lit(route["table_name"])).otherwise(table)
-        priority = F.when(hit, F.lit(route["priority"]).cast("int")).otherwise(priority)
-    return table, priority
-
-
-def route_files(files: DataFrame, routes: DataFrame) -> DataFrame:
-    table, priority = route_expr(F.col("file_name"), routes)
-    return files.withColumns({"table_name": table, "priority": priority})
+    in_order = routes.select(
+        F.sort_array(F.collect_list(F.struct("priority", F.lower("pattern").alias("pattern"), "table_name")))
+    ).scalar()
+    fits = F.filter("_routes", lambda r: F.contains(F.lower("file_name"), r["pattern"]))
+    return (
+        files.withColumn("_routes", in_order)
+        .withColumn("_route", F.get(fits, F.lit(0)))
+        .withColumns({"table_name": F.col("_route.table_name"), "priority": F.col("_route.priority")})
+        .drop("_routes", "_route")
+    )
 
 
 def is_success(status: Column) -> Column:

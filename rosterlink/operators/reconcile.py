@@ -4,8 +4,8 @@ Shape of the plan: the roster, credentials and directory are each keyed
 once by the normalized 32-bit id and joined with two LEFT equi-joins on it.
 The duplicate count is a partial aggregation (map-side combine) joined
 back null-safely instead of a window, so a hot id is split by adaptive skew
-handling rather than landing in a single window task; right-side hot ids of
-the two LEFT joins are salted (see `rosterlink.operators.skew`).  No broadcast is
+handling rather than landing in a single window task; the two LEFT joins salt
+hot and missing ids (see `rosterlink.operators.skew`).  No broadcast is
 forced: all three inputs grow with the data, and AQE converts a join to a
 broadcast only when its measured size is small.
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rosterlink.functions import rules
 from rosterlink.functions.keys import normalize_key
-from rosterlink.operators.skew import HOT_ROWS, find_hot_keys, skew_safe_left_join
+from rosterlink.operators.skew import HOT_ROWS, skew_safe_left_join
 
 # Raw directory ids that mark service accounts and can never be matched.
 UNUSABLE_DIRECTORY_IDS = ("", "0.0")
@@ -116,8 +116,8 @@ def master_status(
 ) -> DataFrame:
     """The gold report: one row per roster row x credential match x account match.
 
-    Both LEFT joins salt right-side keys holding more than `hot_rows` rows
-    (placeholder ids shared by many accounts), so no single task joins them.
+    Both LEFT joins salt right-side keys of more than `hot_rows` rows
+    (placeholder ids shared by many accounts) and roster rows without an id.
     """
     roster = roster_status(silver_roster, as_of)
     counts = roster_duplicates(roster).select(
@@ -167,9 +167,8 @@ def master_status(
         F.col("ingest_date").alias("ad_ingest_date"),
     )
 
-    hot = find_hot_keys({"creds": (creds, "u_emplid"), "accounts": (accounts, "a_emplid")}, hot_rows)
-    joined = skew_safe_left_join(roster, creds, "emplid", "u_emplid", hot_rows, hot["creds"])
-    joined = skew_safe_left_join(joined, accounts, "emplid", "a_emplid", hot_rows, hot["accounts"])
+    joined = skew_safe_left_join(roster, creds, "emplid", "u_emplid", hot_rows)
+    joined = skew_safe_left_join(joined, accounts, "emplid", "a_emplid", hot_rows)
     joined = joined.withColumns(
         {
             "missing_usaccess": F.col("u_emplid").isNull().cast("int"),

@@ -18,6 +18,7 @@ from rosterlink.functions import rules
 from rosterlink.functions.keys import key_class, key_text, normalize_key
 from rosterlink.operators import reconcile
 from rosterlink.operators.cleanse import feed_area
+from rosterlink.operators.skew import skew_safe_left_join
 
 
 def utc_date(ts: Column) -> Column:
@@ -192,8 +193,8 @@ def mission_area_match_rates(
     creds = reconcile.keyed_credentials(silver_credentials).select("mission_area", "emplid")
     roster_keys = _distinct_keys(silver_roster.withColumn("emplid", normalize_key(F.col("ID"))), "r_emplid")
     dir_keys = _distinct_keys(reconcile.valid_directory_keys(directory), "d_emplid")
-    flagged = creds.join(roster_keys, F.col("emplid") == F.col("r_emplid"), "left").join(
-        dir_keys, F.col("emplid") == F.col("d_emplid"), "left"
+    flagged = skew_safe_left_join(
+        skew_safe_left_join(creds, roster_keys, "emplid", "r_emplid"), dir_keys, "emplid", "d_emplid"
     )
     return (
         flagged.groupBy("mission_area")
@@ -509,6 +510,18 @@ def review_outcome_by_note(gold: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+class QualityError(Exception):
+    """The gold report breaks an invariant."""
+
+
+def require_quality(checks: DataFrame) -> DataFrame:
+    """The results of `gold_quality_checks`, computed once; QualityError if one failed."""
+    rows = checks.collect()  # a row for each check
+    if failed := [r["check"] for r in rows if not r["passed"]]:
+        raise QualityError(f"gold report failed checks: {', '.join(failed)}")
+    return checks.sparkSession.createDataFrame(rows, checks.schema)
+
+
 def gold_quality_checks(gold: DataFrame, silver_roster: DataFrame, silver_credentials: DataFrame,
                         directory: DataFrame) -> DataFrame:
     """Invariants the rules guarantee, one row per check (violations, passed)."""

@@ -1,17 +1,16 @@
-"""LEFT equi-joins that stay balanced when one key holds a large share of the right side.
+"""LEFT equi-joins that stay balanced whatever keys hold a large share of either side.
 
-Adaptive execution splits a skewed partition only on the preserved (left)
-side of a LEFT join; a hot key on the right side (a shared placeholder id
-owning a tenth of all directory accounts) would still be joined in one task.
-Here the right side is counted per key first (a partial aggregate), keys
-with more than `hot_rows` rows get `ceil(rows / hot_rows)` salt buckets, the
-right rows of a hot key are spread over its buckets by a deterministic hash
-of the row, and the left rows of a hot key are replicated once per bucket.
-The inner join on (key, salt) then yields every matching pair exactly once,
-and left rows with no match at all come from an anti join against the
-distinct right keys, so the result equals the plain LEFT join, row for row.
-The hot-key list is bounded by construction (at most rows / hot_rows
-entries) and also checked, so broadcasting it is safe.
+Adaptive execution can't split a key that is hot on the right of a LEFT join
+(a placeholder id that a tenth of all directory accounts share), nor left rows
+without a key, which all meet in one task.  So every join also has a salt:
+
+* right rows of a hot key are spread over one salt per `hot_rows` rows, and the
+  left rows of that key are repeated once per salt;
+* left rows without a key get a salt each, as they match nothing anyway;
+* all other rows have salt 0.
+
+A repeated left row that finds nothing under one of its salts is dropped, as its
+key has right rows under another.  The result equals the plain LEFT join.
 """
 
 from __future__ import annotations
@@ -19,99 +18,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Right-side rows per salt bucket of a hot key (about one task's worth).
+# Right-side rows per salt of a hot key (about one task's worth).
 HOT_ROWS = 200_000
-# Upper bound on hot keys handled by salting (the list is broadcast).
-MAX_HOT_KEYS = 100_000
+# The most frequent keys that are salted.  Any other key has fewer than one in so many
+# rows, which is no skew; so the list that is broadcast has a fixed bound.
+MOST_KEYS = 10_000
+# Left rows without a key are spread over so many salts.
+NULL_SALTS = 4096
 
 
-def find_hot_keys(
-    sides: dict[str, tuple[DataFrame, str]], hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS
-) -> dict[str, list[tuple]]:
-    """Hot keys of several join sides in one job: side name -> [(key, salt buckets)].
-
-    Keys are counted with a partial aggregate (only the key column is read);
-    the result holds at most rows / hot_rows keys per side and is checked.
-    """
-    parts = [
-        df.select(F.lit(name).alias("_side"), F.col(key).cast("bigint").alias("_key"))
-        for name, (df, key) in sides.items()
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    hot = (
-        union.where(F.col("_key").isNotNull())
-        .groupBy("_side", "_key")
-        .agg(F.count(F.lit(1)).alias("_n"))
+def hot_keys(right: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """(_hot, _salts) for the most frequent keys of more than `hot_rows` rows."""
+    return (
+        right.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_hot"))
+        .agg(F.count("*").alias("_n"))
         .where(F.col("_n") > hot_rows)
-        .select("_side", "_key", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
+        .orderBy(F.desc("_n"), "_hot")
+        .limit(MOST_KEYS)
+        .select("_hot", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
     )
-    rows = hot.limit(max_hot_keys + 1).collect()
-    if len(rows) > max_hot_keys:
-        raise ValueError(f"more than {max_hot_keys} hot join keys; raise hot_rows")
-    found: dict[str, list[tuple]] = {name: [] for name in sides}
-    for r in rows:
-        found[r["_side"]].append((r["_key"], r["_salts"]))
-    return found
 
 
 def skew_safe_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    hot_rows: int = HOT_ROWS,
-    hot_keys: list[tuple] | None = None,
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """`left LEFT JOIN right ON left_key = right_key`, salting the right side's hot keys.
-
-    Column names of the two sides must be distinct.  `hot_keys` may come from
-    `find_hot_keys`; without hot keys this is the plain join plan.
-    """
-    spark = left.sparkSession
-    if hot_keys is None:
-        hot_keys = find_hot_keys({"right": (right, right_key)}, hot_rows)["right"]
-    if not hot_keys:
-        return left.join(right, F.col(left_key) == F.col(right_key), "left")
-    key_type = right.schema[right_key].dataType
-    buckets = F.broadcast(
-        spark.createDataFrame(hot_keys, "_hot_key bigint, _salts int").select(
-            F.col("_hot_key").cast(key_type).alias("_hot_key"), "_salts"
-        )
+    """`left LEFT JOIN right ON left_key = right_key`; the column names of the sides differ."""
+    hot = F.broadcast(hot_keys(right, right_key, hot_rows))
+    row = lambda df: F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    salted_right = right.join(hot, F.col(right_key) == F.col("_hot"), "left").select(
+        *[F.col(f"`{c}`") for c in right.columns],
+        F.coalesce(F.pmod(row(right), F.col("_salts")).cast("int"), F.lit(0)).alias("_right_salt"),
     )
-    present = right.where(F.col(right_key).isNotNull()).select(right_key).distinct()
-
-    right_cols = right.columns
-    salted_right = (
-        right.join(buckets, F.col(right_key) == F.col("_hot_key"), "left")
-        .withColumn(
-            "_r_salt",
-            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in right_cols]), F.col("_salts")).cast("int")
-            ),
-        )
-        .drop("_hot_key", "_salts")
+    salts = (
+        F.when(F.col(left_key).isNull(), F.array(F.pmod(row(left), F.lit(NULL_SALTS)).cast("int")))
+        .when(F.col("_salts").isNull(), F.array(F.lit(0)))
+        .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+    )
+    salted_left = left.join(hot, F.col(left_key) == F.col("_hot"), "left").select(
+        *[F.col(f"`{c}`") for c in left.columns],
+        F.col("_salts").isNotNull().alias("_repeated"),
+        F.explode(salts).alias("_left_salt"),
+    )
+    joined = salted_left.join(
+        salted_right, (F.col(left_key) == F.col(right_key)) & (F.col("_left_salt") == F.col("_right_salt")), "left"
     )
-    salted_left = (
-        left.join(buckets, F.col(left_key) == F.col("_hot_key"), "left")
-        .withColumn(
-            "_l_salt",
-            F.explode(
-                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col("_salts") - 1)
-                )
-            ),
-        )
-        .drop("_hot_key", "_salts")
+    return joined.where(~F.col("_repeated") | F.col("_right_salt").isNotNull()).drop(
+        "_repeated", "_left_salt", "_right_salt"
     )
-    matched = salted_left.join(
-        salted_right,
-        (F.col(left_key) == F.col(right_key)) & (F.col("_l_salt") == F.col("_r_salt")),
-        "inner",
-    ).drop("_l_salt", "_r_salt")
-    right_keys = present.select(F.col(right_key).alias("_rk"))
-    unmatched = left.join(right_keys, F.col(left_key) == F.col("_rk"), "left_anti")
-    for field in right.schema.fields:
-        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched.select(*matched.columns))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rosterlink.operators.reconcile import GOLD_COLUMNS
+from rosterlink.sources.csv_files import exact_csv
 
 NO_AREA = "none"
 
@@ -17,27 +18,14 @@ def export_review_files(gold: DataFrame, out_dir: str) -> DataFrame:
     credential go to `area=none`).  The folder is replaced as a whole.  The
     returned counts are read back from what was written.
     """
-    review = gold.where(F.col("Overall_Status") == "Needs Review").withColumn(
-        "area", F.coalesce(F.col("mission_area"), F.lit(NO_AREA))
-    )
-    (
-        review.repartition("area")
-        .write.mode("overwrite")
-        .partitionBy("area")
-        .option("header", True)
-        .option("escape", '"')
-        .csv(out_dir)
-    )
-    written = _reader(gold.sparkSession).csv(out_dir)
+    review = gold.where(F.col("Overall_Status") == "Needs Review")
+    area = F.coalesce(F.col("mission_area"), F.lit(NO_AREA))
+    # Every task writes the areas it has, so a large area is written by many.
+    exact_csv(review.withColumn("area", area).write.mode("overwrite").partitionBy("area"), writing=True).csv(out_dir)
+    written = exact_csv(gold.sparkSession.read.schema(gold.schema)).csv(out_dir)
     return written.groupBy("mission_area").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _reader(spark):
-    """CSV reader matching the export: header, quoted fields with embedded line breaks."""
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-
-
-def read_area(spark, out_dir: str, area: str | None) -> DataFrame:
-    """Read back one area's export with the gold column order."""
-    folder = f"{out_dir.rstrip('/')}/area={area or NO_AREA}"
-    return _reader(spark).csv(folder).select(*[F.col(f"`{c}`") for c in GOLD_COLUMNS])
+def read_area(spark, out_dir: str, area: str | None, schema: StructType) -> DataFrame:
+    """One area's export, with the schema of the report it was written from."""
+    return exact_csv(spark.read.schema(schema)).csv(f"{out_dir.rstrip('/')}/area={area or NO_AREA}")

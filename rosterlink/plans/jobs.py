@@ -99,10 +99,7 @@ def gold_quality_checks(spark, folder):
         silver_credentials(spark, folder),
         directory(spark, folder),
     )
-    failed = [r["check"] for r in checks.where(~F.col("passed")).collect()]
-    if failed:
-        raise AssertionError(f"gold report failed checks: {', '.join(failed)}")
-    return checks
+    return reports.require_quality(checks)
 
 
 def export_review_files(spark, folder):
@@ -244,6 +241,12 @@ def feed_schema_drift(spark, folder):
     return cleanse.feed_schema_drift(spark, credential_feeds(spark, folder))
 
 
+def silver_roster_table(spark, folder):
+    """Build the silver roster table and store it, replacing the previous snapshot."""
+    root = work_dir(spark, "silver")
+    return tables.overwrite_snapshot(spark, silver_roster(spark, folder), "silver.roster", root)
+
+
 def silver_credentials_table(spark, folder):
     """Build the silver credential table and store it, replacing the previous snapshot."""
     silver = cleanse.silver_credentials(credential_feeds(spark, folder), RUN_TIME)
@@ -394,6 +397,18 @@ def roster_version_diff(spark, folder):
 _DAILY_DATABASES = {"database": "daily_bronze", "silver_database": "daily_silver", "gold_database": "daily_gold"}
 
 
+def refresh_all(spark, folder):
+    """The whole daily run from the landing folder on; returns the stored gold report."""
+    from rosterlink.plans import refresh
+
+    root = work_dir(spark, "refresh_all")
+    databases = {"database": "run_bronze", "silver_database": "run_silver", "gold_database": "run_gold"}
+    return refresh.refresh_all(
+        spark, _landed(spark, folder), _t(spark, folder, "file_routes"), directory(spark, folder), root,
+        RUN_TIME, REPORT_DATE, **databases,
+    )
+
+
 def resume_after_stop(spark, folder):
     """A daily refresh stopped after its first bronze table, then rerun to completion.
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlink.operators import cleanse, reconcile
+from rosterlink.operators import cleanse, reconcile, reports
 from rosterlink.plans import bronze
 from rosterlink.sources import tables
 
@@ -42,7 +42,8 @@ def refresh_all(
 
     Silver and gold are rebuilt even when no file changed, as the report
     depends on the date.  Credential feeds are the routed bronze tables other
-    than the roster.
+    than the roster.  A gold report that fails a quality check stops the refresh,
+    and the gold table keeps its previous rows.
     """
     bronze.ingest_bronze(
         spark, landed, routes, f"{root}/log", f"{root}/bronze", now,
@@ -63,7 +64,11 @@ def refresh_all(
     else:
         raise RuntimeError("no credential feed in bronze; gold not refreshed")
     gold = reconcile.master_status(roster, creds, directory, as_of)
-    return tables.overwrite_snapshot(spark, gold, f"{gold_database}.master_status", f"{root}/gold")
+
+    def check(written: DataFrame) -> None:
+        reports.require_quality(reports.gold_quality_checks(written, roster, creds, directory))
+
+    return tables.overwrite_snapshot(spark, gold, f"{gold_database}.master_status", f"{root}/gold", check=check)
 
 
 def log_of(spark: SparkSession, root: str) -> DataFrame:

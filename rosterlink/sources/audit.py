@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlink.sources.csv_files import exact_csv
+from rosterlink.sources.tables import read_if_there
+
 AUDIT_SCHEMA = (
     "run_id string, file_name string, table_name string, row_count bigint, "
     "file_last_modified timestamp, source_folder string, ingested_at timestamp, status string"
@@ -20,32 +23,13 @@ _FILE_SCHEMA = (
     "file_name string, table_name string, row_count bigint, file_last_modified timestamp, "
     "source_folder string, ingested_at timestamp, status string, run_id string"
 )
-_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _ORDER = [c.split()[0] for c in AUDIT_SCHEMA.split(", ")]
 
 
-# NULL is written as \N so that it stays distinct from an empty string ('' table names).
-_NULL_TOKEN = "\\N"
-
-
-def _csv_options(reader_or_writer, writing: bool = False):
-    opts = (
-        reader_or_writer.option("header", True)
-        .option("timestampFormat", _TS_FORMAT)
-        .option("escape", '"')
-        .option("nullValue", _NULL_TOKEN)
-    )
-    if writing:
-        return opts.option("emptyValue", '""').option("quoteAll", True)
-    return opts.option("multiLine", True).option("emptyValue", "")
-
-
 def read_audit_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All audit rows in the folder; a missing or empty folder is a first run (no rows)."""
-    try:
-        df = _csv_options(spark.read.schema(_FILE_SCHEMA)).csv(log_dir)
-        df.schema  # resolve the listing now so a missing folder is caught here
-    except Exception:
+    df = read_if_there(lambda: exact_csv(spark.read.schema(_FILE_SCHEMA)).csv(log_dir))
+    if df is None:
         return spark.createDataFrame([], AUDIT_SCHEMA)
     return df.select(*_ORDER)
 
@@ -62,7 +46,7 @@ def write_audit_rows(rows: DataFrame, log_dir: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        _csv_options(
+        exact_csv(
             rows.select(*_ORDER).coalesce(1).write.mode("overwrite").partitionBy("run_id"), writing=True
         ).csv(log_dir)
     finally:

@@ -44,7 +44,6 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """List one folder, not recursively: file_name, path, modified.
 
     Only metadata columns are selected, so the file contents are never read.
-    The name comes from the path (the metadata name is URL-encoded).
     """
     listed = (
         spark.read.format("binaryFile")
@@ -53,13 +52,9 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
         .select("path", "modificationTime")
     )
     return listed.select(
-        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name_enc"),
-        F.col("path"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.regexp_replace("path", "^file:", "").alias("path"),
         F.col("modificationTime").alias("modified"),
-    ).select(
-        F.url_decode(F.regexp_replace("file_name_enc", r"\+", "%2B")).alias("file_name"),
-        F.regexp_replace(F.url_decode(F.regexp_replace("path", r"\+", "%2B")), "^file:", "").alias("path"),
-        "modified",
     )
 
 
@@ -67,10 +62,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files of a folder with their contents: path, file_name, modified, length, content."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
     return files.select(
-        F.url_decode(F.regexp_replace("path", r"\+", "%2B")).alias("path"),
-        F.url_decode(
-            F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\+", "%2B")
-        ).alias("file_name"),
+        "path",
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified"),
         "length",
         "content",
@@ -82,8 +75,8 @@ def _decode(name: str, content: bytes, header_row: int):
     if kind == "xls":
         raise ValueError("legacy .xls workbooks are not supported")
     if kind == "xlsx":
-        return list(parsers.workbook_cells(content, header_row))
-    return list(parsers.csv_cells(content))
+        return parsers.workbook_cells(content, header_row)
+    return parsers.csv_cells(content)
 
 
 def _cells_of_batches(batches, header_row: int):
@@ -96,16 +89,17 @@ def _cells_of_batches(batches, header_row: int):
         return batch
 
     for batch in batches:
-        names = batch.column("file_name").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for name, content in zip(names, contents):
+        for name, value in zip(batch.column("file_name"), batch.column("content")):
+            name, content = name.as_py(), value.as_py()
+            error = None
             try:
+                # A first pass finds out whether the whole file is readable, so that
+                # its cells needn't be held until that is known.
+                for _ in _decode(name, content, header_row):
+                    pass
                 cells = _decode(name, content, header_row)
-                error = None
             except Exception as exc:
-                cells, error = [], f"{type(exc).__name__}: {exc}" or type(exc).__name__
-            if error is not None:
-                cells = [(None, None, None, None)]
+                cells, error = [(None, None, None, None)], f"{type(exc).__name__}: {exc}"
             for row_no, col_no, header, value in cells:
                 out["file_name"].append(name)
                 out["row_no"].append(row_no)
@@ -126,10 +120,21 @@ def read_landed(landed: DataFrame, header_row: int = 0) -> DataFrame:
     `.xls` fails as unsupported, and every other suffix is read as CSV.
     """
     ship_package(landed.sparkSession)
-    files = landed.select("file_name", "content")
+    # Files that lie together in one split are parsed by different tasks.
+    files = landed.select("file_name", "content").repartition("file_name")
     return files.mapInArrow(lambda it: _cells_of_batches(it, header_row), CELL_SCHEMA)
 
 
+def store_cells(cells: DataFrame, path: str) -> DataFrame:
+    """Cells written once, and read back with the file also as `source_file`.
+
+    Each file has a folder of its own, so a filter on `source_file` reads no
+    other file's cells.
+    """
+    cells.withColumn("source_file", F.col("file_name")).write.mode("overwrite").partitionBy("source_file").parquet(path)
+    return cells.sparkSession.read.schema(f"{CELL_SCHEMA}, source_file string").parquet(path)
+
+
 def csv_scan(landed: DataFrame) -> DataFrame:
     """Cells of the landed CSV and text exports (suffix .csv or .txt, any case)."""
     picked = landed.where(suffix(F.col("file_name")).isin(".csv", ".txt"))

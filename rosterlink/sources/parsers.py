@@ -13,6 +13,7 @@ import csv
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree as ET
 
@@ -53,16 +54,22 @@ def csv_cells(content: bytes):
     """Yield (row_no, col_no, header, value) for every field of every data record.
 
     UTF-8 with an optional byte-order mark; LF or CRLF records; quoted fields
-    may hold commas, line breaks and doubled quotes.  Records shorter than the
-    header yield NULL for the missing trailing fields; blank lines are skipped.
+    may hold commas, line breaks and doubled quotes.  A lone CR is part of its
+    field, and fields may have any length.  Records shorter than the header
+    yield NULL for the missing trailing fields; blank lines are skipped.
     """
+    csv.field_size_limit(sys.maxsize)
     text = content.decode("utf-8-sig")
+    # The parser would end a record at a lone CR, so a character that the text doesn't use stands for it.
+    lone_cr = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    text = re.sub(r"\r(?!\n)", lone_cr, text)
     reader = csv.reader(io.StringIO(text, newline=""), strict=True)
     header = None
     row_no = 0
     for record in reader:
         if not record:
             continue
+        record = [field.replace(lone_cr, "\r") for field in record]
         if header is None:
             header = record
             continue
@@ -154,7 +161,7 @@ def sheet_cells(content: bytes):
     """Yield (sheet_row, col_no, value) for every non-empty cell of the first sheet.
 
     Text as written, numbers in shortest decimal form, date-styled numbers
-    as ISO dates, booleans as True/False; null-token text becomes NULL.
+    as ISO dates, booleans as True/False.
     """
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared = []
@@ -195,13 +202,14 @@ def sheet_cells(content: bytes):
                     value = _shortest_number(raw)
             if value is None or value == "":
                 continue
-            yield row_seq, col_seq, null_token(value)
+            yield row_seq, col_seq, value
 
 
 def workbook_cells(content: bytes, header_row: int = 0):
     """Cells of the first sheet with the header taken from sheet row header_row + 1.
 
     Rows up to the header are skipped; row_no counts from 1 after the header.
+    Null tokens are missing values in data cells; as headers they are names.
     Sheet rows are stored in order, so the header is known before the data.
     """
     header_line = header_row + 1
@@ -210,4 +218,4 @@ def workbook_cells(content: bytes, header_row: int = 0):
         if sheet_row == header_line:
             header[col] = value
         elif sheet_row > header_line:
-            yield sheet_row - header_line, col, header.get(col), value
+            yield sheet_row - header_line, col, header.get(col), null_token(value)

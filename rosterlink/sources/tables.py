@@ -9,7 +9,9 @@ so a failed write never damages the snapshot readers currently see.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -37,6 +39,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What `read` opens, or None if its path doesn't exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, in whatever store Spark reads it from."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     """True when the dataset can be opened (schema only, no data read)."""
     try:
@@ -105,26 +124,42 @@ def current_schema(spark: SparkSession, table: str) -> StructType | None:
 
 
 def overwrite_snapshot(
-    spark: SparkSession, df: DataFrame, table: str, root: str, version: str | None = None
+    spark: SparkSession, df: DataFrame, table: str, root: str, version: str | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Replace a catalog table's rows with `df`, merging its schema into the old one.
 
     The snapshot goes to `<root>/<table>/<version>`; only after that write
     commits is the catalog entry re-pointed, so a failure leaves the previous
-    snapshot readable.  Returns the table as now stored.
+    snapshot readable.  So does `check`, which gets the written rows, if it
+    raises an error.  Returns the table as now stored.
     """
     merged = merge_schema(current_schema(spark, table), df)
     version = version or uuid.uuid4().hex
     location = f"{root.rstrip('/')}/{table.replace('.', '/')}/{version}"
     merged.write.mode("overwrite").parquet(location)
+    if check is not None:
+        check(spark.read.parquet(location))
     register_table(spark, table, location)
     return spark.table(table)
 
 
 def register_table(spark: SparkSession, table: str, location: str) -> None:
-    """Point a catalog name at a written Parquet folder (external table)."""
+    """Point a catalog name at a written Parquet folder (external table).
+
+    An existing entry is changed in place, so its readers always find a table.
+    Columns that only the new folder has are added to it first.
+    """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
     quoted = ".".join(f"`{p}`" for p in table.split("."))
-    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-    spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{location}'")
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{location}'")
+        return
+    old = set(spark.table(table).columns)
+    added = [f for f in spark.read.parquet(location).schema.fields if f.name not in old]
+    if added:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {quoted} ADD COLUMNS ({columns})")
+    spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from rosterlink.operators import graph, reports
+from rosterlink.operators import components, graph, reports
 from rosterlink.operators.accounts import latest_accounts
 from rosterlink.plans import common, jobs
 from rosterlink.plans.exports import read_area
@@ -66,7 +66,7 @@ def test_components_match_union_find(spark, data_dir):
     nodes, edges = graph.identity_edges(
         common.silver_roster(spark, folder), common.silver_credentials(spark, folder), common.directory(spark, folder)
     )
-    got = {r["node"]: r["component"] for r in graph.connected_components(nodes, edges).collect()}
+    got = {r["node"]: r["component"] for r in components.connected_components(nodes, edges).collect()}
     parent = {r["node"]: r["node"] for r in nodes.collect()}
 
     def find(x):
