@@ -9,11 +9,11 @@
    similarity.  Equal bands of bins make two classes candidates; two sets
    share no band in about 2 of 10^9 cases at a similarity of 0.85, and in 3
    of 10^6 at 0.8.
-3. In every band bucket all members are compared with the bucket's smallest
-   member, and the links confirmed on the full sets join them.  Where a bucket
-   still holds several components, each member outside the largest one is
-   compared with all members of the others.  So no link is missed, while a
-   large group of near copies never turns into all of its pairs.
+3. In every band bucket all members are compared with its most typical member,
+   and the links confirmed on the full sets join them.  Members of buckets that
+   still hold several components are compared across these, as far as their
+   rarest shingles allow a link.  So no link is missed, while a large group of
+   near copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -129,6 +129,43 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _prefix_pairs(labelled: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components that can still be similar enough.
+
+    Shingles are ranked from rare to common.  Two similar sets have a first
+    common shingle, and it stands so early in both that what follows can make up
+    the overlap they need; other pairs never meet, such as texts that share one
+    frequent passage.  For each shingle only the members outside its largest
+    component are paired with the rest.
+    """
+    items = labelled.select("id", "label", F.size("items").alias("n"), F.explode("items").alias("item"))
+    shared = labelled.select(F.explode("items").alias("item")).groupBy("item").agg(
+        F.count("*").alias("holders")
+    ).where("holders > 1")
+    of_text = Window.partitionBy("id")
+    # Shingles that nobody else holds are the rarest, so they come first.
+    ranked = items.join(shared, "item").select(
+        "id", "label", "n", "item",
+        (F.col("n") - F.count("*").over(of_text) + F.row_number().over(of_text.orderBy("holders", "item"))).alias("rank"),
+    ).where(100 * (F.col("n") - F.col("rank") + 1) >= percent * F.col("n"))
+    early = stored(ranked, "rare_shingles")
+    largest = early.groupBy("item", "label").count().groupBy("item").agg(
+        F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("labels")
+    ).where("labels > 1").select("item", "main")
+    meeting = early.join(largest, "item")
+    outside = meeting.where("label != main").select(
+        "item", F.col("id").alias("a"), F.col("label").alias("a_label"), F.col("n").alias("a_n"), F.col("rank").alias("a_rank")
+    )
+    overlap = 1 + F.least(F.col("n") - F.col("rank"), F.col("a_n") - F.col("a_rank"))
+    return (
+        outside.join(meeting, "item")
+        .where((F.col("label") != F.col("a_label")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("id"))))
+        .where((100 + percent) * overlap >= percent * (F.col("n") + F.col("a_n")))
+        .select("a", F.col("id").alias("b"))
+        .distinct()
+    )
+
+
 def _alike_in_size(m: str, n: str, percent: int):
     """Sets of these sizes can reach the similarity at all."""
     return 100 * F.least(m, n) >= percent * F.greatest(m, n)
@@ -156,14 +193,16 @@ def near_duplicates(
         F.min("id").alias("first"), F.first("n").alias("n"), F.first("bands").alias("bands")
     )
     buckets = classes.select("first", "n", F.explode("bands").alias("key"))
-    pivots = buckets.groupBy("key").agg(
-        F.min(F.struct("first", "n")).alias("pivot"), F.count("*").alias("members")
-    ).where("members > 1").select("key", "pivot")
-    crowded = stored(
-        buckets.join(pivots, "key").select("key", "first", "n", "pivot"), "shared_bands"
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    crowded = stored(buckets.join(sizes, "key").select("key", "first", "n", "members"), "shared_bands")
+    # Who meets most others is the most typical of a group of near copies.
+    typical = crowded.groupBy("first").agg(F.sum("members").alias("met"))
+    pivots = crowded.join(typical, "first").groupBy("key").agg(
+        F.max(F.struct("met", "first", "n")).alias("pivot")
     )
     pairs = (
-        crowded.where((F.col("first") != F.col("pivot.first")) & _alike_in_size("n", "pivot.n", percent))
+        crowded.join(pivots, "key")
+        .where((F.col("first") != F.col("pivot.first")) & _alike_in_size("n", "pivot.n", percent))
         .select(F.col("first").alias("a"), F.col("pivot.first").alias("b"))
         .distinct()
     )
@@ -176,25 +215,15 @@ def near_duplicates(
     links = stored(_links(pairs, sets, percent), "near_links")
     roots = component_roots(links)
 
-    # Buckets that still hold several components.
+    # Members of buckets that still hold several components.
     labelled = crowded.join(roots, F.col("first") == F.col("node"), "left").select(
-        "key", "first", "n", F.coalesce("component", "first").alias("label")
-    )
-    parts = labelled.groupBy("key", "label").agg(F.count("*").alias("size"))
-    open_keys = parts.groupBy("key").agg(
-        F.max(F.struct("size", "label"))["label"].alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    open_ = stored(labelled.join(open_keys, "key").select("key", "first", "n", "label", "main"), "open_bands")
-    outside = open_.where("label != main").select(
-        "key", F.col("first").alias("a"), F.col("n").alias("m"), F.col("label").alias("own")
-    )
-    more = (
-        outside.join(open_, "key")
-        .where((F.col("label") != F.col("own")) & _alike_in_size("m", "n", percent))
-        .where((F.col("label") == F.col("main")) | (F.col("a") < F.col("first")))
-        .select("a", F.col("first").alias("b"))
-        .distinct()
+        "key", "first", F.coalesce("component", "first").alias("label")
     )
+    open_keys = labelled.groupBy("key").agg(
+        F.min("label").alias("low"), F.max("label").alias("high")
+    ).where("low != high").select("key")
+    apart = labelled.join(open_keys, "key").select("first", "label").distinct()
+    more = _prefix_pairs(apart.join(sets, F.col("first") == F.col("id")).select("id", "label", "items"), percent)
     all_links = links.unionByName(stored(_links(more, sets, percent), "late_links"))
     roots = component_roots(all_links)
 
