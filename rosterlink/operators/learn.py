@@ -1,25 +1,25 @@
 """Suggesting review decisions from past reviewer decisions.
 
-A per-profile majority vote with back-off, learned with grouped counts: a
-person's profile is the sorted set of their overall statuses and review
-notes in the report.  For each profile seen often enough among trained
-people the most frequent decision is suggested, with its share as the
-confidence; rarer profiles fall back to the person's first note, and then
-to the overall most frequent decision.  Whether profile votes are used at
-all is decided on a validation split of the trained people, so the model
-falls back to the majority decision when profiles carry no signal.
-Training and scoring are aggregations and equi-joins on small per-profile
-tables.
+A person's profile is the sorted set of their overall statuses and review
+notes in the report.  The share of each decision is estimated from all labelled
+people, then for the person's first note, then for the whole profile; each
+estimate counts the wider one as if it were `PRIOR` more labelled people.  So a
+rare profile leans on its note and on the overall shares, and a frequent one
+speaks for itself.  Another decision than the most frequent one is suggested
+where its share is larger by more than chance would explain.  Training and
+scoring are aggregations and equi-joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.operators.reports import latest_decisions
 
-MIN_SUPPORT = 30
+PRIOR = 200.0
+# Standard errors by which a decision must beat the most frequent one.
+ERRORS = 3.0
 HOLDOUT_MODULUS = 5
 
 
@@ -38,82 +38,64 @@ def person_profiles(gold: DataFrame) -> DataFrame:
         "emplid",
         "needs_review",
         F.concat_ws("|", F.array_join("statuses", ";"), F.array_join("notes", ";")).alias("fine"),
-        F.coalesce(F.col("notes")[0], F.lit("")).alias("coarse"),
+        F.coalesce(F.get("notes", F.lit(0)), F.lit("")).alias("coarse"),
     )
 
 
-def _votes(train: DataFrame, key: str) -> DataFrame:
-    """Per profile value: majority decision, its share, and support."""
-    counts = train.groupBy(key, "decision").agg(F.count(F.lit(1)).alias("n"))
-    best = F.max_by(F.struct("decision", "n"), F.struct("n", F.col("decision")))
-    return counts.groupBy(key).agg(best.alias("b"), F.sum("n").alias("support")).select(
-        key,
-        F.col("b.decision").alias(f"{key}_decision"),
-        (F.col("b.n") / F.col("support")).alias(f"{key}_confidence"),
-        F.col("support").alias(f"{key}_support"),
+def _counts(train: DataFrame, key: str) -> DataFrame:
+    """Per profile value: labelled people by decision."""
+    counted = train.groupBy(key, "decision").agg(F.count("*").alias("n"))
+    return counted.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("decision", "n"))).alias(f"{key}_counts"),
+        F.sum("n").alias(f"{key}_people"),
     )
 
 
-def fit_and_predict(
-    profiles: DataFrame, labels: DataFrame, targets: DataFrame, use_profiles: bool = True
-) -> DataFrame:
-    """Predict a decision for `targets` (emplid, fine, coarse) from labelled `profiles`.
+def _blended(key: str, decision: Column, wider: Column) -> Column:
+    """The decision's share in a profile, the wider share counting as PRIOR people."""
+    seen = F.coalesce(F.element_at(F.col(f"{key}_counts"), decision), F.lit(0))
+    return (seen + PRIOR * wider) / (F.coalesce(F.col(f"{key}_people"), F.lit(0)) + PRIOR)
 
-    With use_profiles=False every target gets the overall majority decision.
-    """
+
+def fit_and_predict(profiles: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
+    """emplid, decision and confidence for `targets` (emplid, fine, coarse) from labelled `profiles`."""
     train = profiles.join(labels, "emplid")
-    fine, coarse = _votes(train, "fine"), _votes(train, "coarse")
-    per_decision = train.groupBy("decision").agg(F.count(F.lit(1)).alias("n"))
-    prior = per_decision.agg(
-        F.max_by("decision", F.struct("n", "decision")).alias("decision"),
-        (F.max("n") / F.sum("n")).alias("confidence"),
+    per_decision = train.groupBy("decision").agg(F.count("*").alias("n"))
+    overall = per_decision.select(F.sort_array(F.collect_list(F.struct("n", "decision")), asc=False)).scalar()
+    shares = F.transform(
+        "overall",
+        lambda d, i: F.struct(
+            _blended(
+                "fine", d["decision"], _blended("coarse", d["decision"], d["n"] / F.col("people"))
+            ).alias("confidence"),
+            d["decision"].alias("decision"),
+            (i == 0).alias("usual"),
+        ),
     )
-    prior_decision = prior.select("decision").scalar()
-    prior_conf = prior.select("confidence").scalar()
-    scored = targets.join(fine, "fine", "left").join(coarse, "coarse", "left")
-    use_fine = F.lit(use_profiles) & (F.col("fine_support") >= MIN_SUPPORT)
-    use_coarse = F.lit(use_profiles) & (F.col("coarse_support") >= MIN_SUPPORT)
-    return scored.select(
-        "emplid",
-        F.when(use_fine, F.col("fine_decision"))
-        .when(use_coarse, F.col("coarse_decision"))
-        .otherwise(prior_decision)
-        .alias("decision"),
-        F.when(use_fine, F.col("fine_confidence"))
-        .when(use_coarse, F.col("coarse_confidence"))
-        .otherwise(prior_conf)
-        .cast("double")
-        .alias("confidence"),
+    error = lambda d: ERRORS * F.sqrt(2 * d["confidence"] / (F.coalesce("fine_people", F.lit(0)) + 1))
+    scored = F.transform(
+        "shares",
+        lambda d: F.struct(
+            (d["confidence"] - F.when(d["usual"], 0.0).otherwise(error(d))).alias("score"), d["decision"], d["confidence"]
+        ),
+    )
+    people = F.aggregate("overall", F.lit(0).cast("long"), lambda total, d: total + d["n"])
+    return (
+        targets.join(_counts(train, "fine"), "fine", "left")
+        .join(_counts(train, "coarse"), "coarse", "left")
+        .withColumn("overall", overall)
+        .withColumn("people", people)
+        .withColumn("shares", shares)
+        .withColumn("best", F.array_max(scored))
+        .select("emplid", "best.decision", "best.confidence")
     )
 
 
 def split_labels(gold: DataFrame, decisions: DataFrame):
     """(profiles, train labels, held-out labels); people with emplid % 5 == 0 are held out."""
-    profiles = person_profiles(gold)
     labels = latest_decisions(decisions)
     held = F.pmod(F.col("emplid"), F.lit(HOLDOUT_MODULUS)) == 0
-    return profiles, labels.where(~held), labels.where(held)
-
-
-def _accuracy(predicted: DataFrame, truth: DataFrame) -> float:
-    row = predicted.join(truth.select("emplid", F.col("decision").alias("truth")), "emplid").agg(
-        F.avg((F.col("decision") == F.col("truth")).cast("double"))
-    ).first()
-    return float(row[0] or 0.0)
-
-
-def profiles_help(profiles: DataFrame, train: DataFrame) -> bool:
-    """Model selection inside the training people: do profile votes beat the majority?
-
-    Fits on training people with emplid % 5 in (2, 3, 4) and validates on
-    those with emplid % 5 == 1; profile votes are used only if they win there.
-    """
-    inner = F.pmod(F.col("emplid"), F.lit(HOLDOUT_MODULUS)) == 1
-    fit, check = train.where(~inner), train.where(inner)
-    targets = profiles.join(check.select("emplid"), "emplid")
-    with_profiles = _accuracy(fit_and_predict(profiles, fit, targets, True), check)
-    majority = _accuracy(fit_and_predict(profiles, fit, targets, False), check)
-    return with_profiles > majority
+    return person_profiles(gold), labels.where(~held), labels.where(held)
 
 
 def suggest_decisions(gold: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -121,19 +103,17 @@ def suggest_decisions(gold: DataFrame, decisions: DataFrame) -> DataFrame:
     profiles, train, _ = split_labels(gold, decisions)
     decided = latest_decisions(decisions).select("emplid")
     targets = profiles.where(F.col("needs_review") == 1).join(decided, "emplid", "left_anti")
-    return fit_and_predict(profiles, train, targets, profiles_help(profiles, train))
+    return fit_and_predict(profiles, train, targets)
 
 
 def holdout_accuracy(gold: DataFrame, decisions: DataFrame) -> tuple[float, float]:
     """(model accuracy, majority-baseline accuracy) on the held-out people."""
     profiles, train, held = split_labels(gold, decisions)
-    predicted = fit_and_predict(
-        profiles, train, profiles.join(held.select("emplid"), "emplid"), profiles_help(profiles, train)
-    )
     truth = held.select("emplid", F.col("decision").alias("truth"))
-    majority = train.groupBy("decision").count().orderBy(F.col("count").desc(), F.col("decision").desc()).first()[0]
+    majority = train.groupBy("decision").count().orderBy(F.desc("count"), F.desc("decision")).first()[0]
+    predicted = fit_and_predict(profiles, train, profiles.join(held.select("emplid"), "emplid"))
     scored = predicted.join(truth, "emplid").agg(
-        F.avg((F.col("decision") == F.col("truth")).cast("double")).alias("model"),
-        F.avg((F.col("truth") == F.lit(majority)).cast("double")).alias("baseline"),
+        F.avg((F.col("decision") == F.col("truth")).cast("double")),
+        F.avg((F.col("truth") == majority).cast("double")),
     ).first()
-    return float(scored["model"] or 0.0), float(scored["baseline"] or 0.0)
+    return float(scored[0] or 0.0), float(scored[1] or 0.0)

@@ -82,20 +82,25 @@ def keyed_directory(directory: DataFrame) -> DataFrame:
     )
 
 
-def roster_status(silver_roster: DataFrame, as_of) -> DataFrame:
-    """Roster rows with the key, parsed expiry and contract status for as_of."""
+def keyed_roster(silver_roster: DataFrame) -> DataFrame:
+    """Roster rows with the key and the parsed expiry."""
     return silver_roster.withColumn("emplid", normalize_key(F.col("ID"))).withColumn(
         "expire_on", rules.parse_expiry(F.col("Expire_Date"))
-    ).withColumn(
+    )
+
+
+def roster_status(silver_roster: DataFrame, as_of) -> DataFrame:
+    """Keyed roster rows with the contract status for as_of."""
+    return keyed_roster(silver_roster).withColumn(
         "EmpowHR_Status",
         rules.contract_status(F.col("Contract_Status"), F.col("expire_on"), as_of),
     )
 
 
-def roster_duplicates(keyed_roster: DataFrame) -> DataFrame:
+def roster_duplicates(keyed: DataFrame) -> DataFrame:
     """Rows per key, all NULL keys forming one group (partially aggregated)."""
     return (
-        keyed_roster.groupBy("emplid")
+        keyed.groupBy("emplid")
         .agg(F.count(F.lit(1)).alias("roster_rows"))
         .withColumn("is_duplicate_emplid", (F.col("roster_rows") > 1).cast("int"))
     )
@@ -107,19 +112,15 @@ def keyed_credentials(silver_credentials: DataFrame) -> DataFrame:
     ).withColumn("PIV_Status", rules.credential_status(F.col("Current_Issuance_Status")))
 
 
-def master_status(
-    silver_roster: DataFrame,
-    silver_credentials: DataFrame,
-    directory: DataFrame,
-    as_of,
-    hot_rows: int = HOT_ROWS,
+def matched_records(
+    silver_roster: DataFrame, silver_credentials: DataFrame, directory: DataFrame, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """The gold report: one row per roster row x credential match x account match.
+    """One row per roster row x credential match x account match, before any date's rules.
 
     Both LEFT joins salt right-side keys of more than `hot_rows` rows
     (placeholder ids shared by many accounts) and roster rows without an id.
     """
-    roster = roster_status(silver_roster, as_of)
+    roster = keyed_roster(silver_roster)
     counts = roster_duplicates(roster).select(
         F.col("emplid").alias("dup_emplid"),
         F.col("roster_rows").alias("empowhr_duplicate_count"),
@@ -138,7 +139,6 @@ def master_status(
         _col_or_null(roster, "Begin_Date", "date").alias("Begin_Date"),
         "expire_on",
         _col_or_null(roster, "Description").alias("empowhr_description"),
-        "EmpowHR_Status",
         "empowhr_duplicate_count",
         "is_duplicate_emplid",
         F.col("ingest_date").alias("empowhr_ingest_date"),
@@ -169,30 +169,43 @@ def master_status(
 
     joined = skew_safe_left_join(roster, creds, "emplid", "u_emplid", hot_rows)
     joined = skew_safe_left_join(joined, accounts, "emplid", "a_emplid", hot_rows)
-    joined = joined.withColumns(
+    return joined.withColumns(
         {
             "missing_usaccess": F.col("u_emplid").isNull().cast("int"),
             "missing_ad": F.col("a_emplid").isNull().cast("int"),
         }
     )
-    args = (
-        F.col("EmpowHR_Status"),
+
+
+def _rule_inputs(as_of) -> tuple:
+    return (
+        rules.contract_status(F.col("Contract_Status"), F.col("expire_on"), as_of),
         F.col("PIV_Status"),
         F.col("AD_Account_Status"),
         F.col("ad_description"),
         F.col("missing_usaccess"),
         F.col("missing_ad"),
     )
-    classified = joined.withColumns(
+
+
+def overall_status(as_of):
+    """Overall status of `matched_records` rows on a date."""
+    return rules.overall_status(*_rule_inputs(as_of))
+
+
+def master_status(
+    silver_roster: DataFrame, silver_credentials: DataFrame, directory: DataFrame, as_of, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """The gold report: `matched_records` with statuses and reviewer notes for as_of."""
+    matched = matched_records(silver_roster, silver_credentials, directory, hot_rows)
+    note = rules.review_note(
+        *_rule_inputs(as_of), F.col("expire_on"), F.col("is_duplicate_emplid"), F.col("empowhr_duplicate_count"), as_of
+    )
+    classified = matched.withColumns(
         {
-            "Overall_Status": rules.overall_status(*args),
-            "Review_Notes": rules.review_note(
-                *args,
-                F.col("expire_on"),
-                F.col("is_duplicate_emplid"),
-                F.col("empowhr_duplicate_count"),
-                as_of,
-            ),
+            "EmpowHR_Status": _rule_inputs(as_of)[0],
+            "Overall_Status": overall_status(as_of),
+            "Review_Notes": note,
             "Expire_Date": F.col("expire_on"),
         }
     )

@@ -469,16 +469,17 @@ def person_review_queue(gold: DataFrame) -> DataFrame:
     )
 
 
-def status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    def statuses(df, name):
-        return (
-            df.where(F.col("emplid").isNotNull())
-            .groupBy("emplid")
-            .agg(_sorted_set(F.col("Overall_Status")).alias(name))
+def status_changes(matched: DataFrame, before, after) -> DataFrame:
+    """People whose overall statuses differ between two dates, from the same matched records."""
+    return (
+        matched.where(F.col("emplid").isNotNull())
+        .groupBy("emplid")
+        .agg(
+            _sorted_set(reconcile.overall_status(before)).alias("status_before"),
+            _sorted_set(reconcile.overall_status(after)).alias("status_after"),
         )
-
-    joined = statuses(before, "status_before").join(statuses(after, "status_after"), "emplid", "full")
-    return joined.where(~F.col("status_before").eqNullSafe(F.col("status_after")))
+        .where(F.col("status_before") != F.col("status_after"))
+    )
 
 
 def stale_logons(gold: DataFrame, as_of, idle_days: int = 90) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlink.functions.keys import normalize_key
@@ -19,19 +19,23 @@ def roster_version_diff(landed: DataFrame, routes: DataFrame, table: str = ROSTE
     pairs of their rows, values with outer spaces removed.
     """
     routed = ingest.route_files(landed, routes).where(F.col("table_name") == table)
-    cells = landing.read_landed(routed)
-    bad = cells.where(F.col("error").isNotNull()).select("file_name").distinct()
-    ok_files = routed.select("file_name", "modified").join(bad, "file_name", "left_anti")
-    ranked = ok_files.withColumn(
-        "version",
-        F.row_number().over(Window.orderBy(F.col("modified").desc(), F.col("file_name").desc())),
-    ).where(F.col("version") <= 2)
+    newest_first = routed.select("file_name").orderBy(F.desc("modified"), F.desc("file_name"))
+    versions = []
+    # Files are parsed one by one until two could be read, however many have landed.
+    for (name,) in newest_first.toLocalIterator():
+        cells = landing.read_landed(routed.where(F.col("file_name") == name))
+        if cells.where(F.col("error").isNotNull()).isEmpty():
+            versions.append(cells.withColumn("version", F.lit(len(versions) + 1)))
+        if len(versions) == 2:
+            break
+    if len(versions) < 2:
+        return landed.sparkSession.createDataFrame([], "emplid int, change string")
+
     def pick(header):
         return F.max(F.when(F.col("header") == header, F.trim(F.col("value"))))
 
     rows = (
-        cells.where(F.col("error").isNull())
-        .join(ranked.select("file_name", "version"), "file_name")
+        versions[0].unionByName(versions[1])
         .groupBy("version", "file_name", "row_no")
         .agg(pick("ID").alias("ID"), pick("Contract Status").alias("status"), pick("Expire Date").alias("expire"))
         .withColumn("emplid", normalize_key(F.col("ID")))
@@ -42,11 +46,10 @@ def roster_version_diff(landed: DataFrame, routes: DataFrame, table: str = ROSTE
     )
     new = states.where(F.col("version") == 1).select("emplid", F.col("state").alias("new_state"))
     old = states.where(F.col("version") == 2).select("emplid", F.col("state").alias("old_state"))
-    older_files = ranked.where(F.col("version") == 2).select(F.count(F.lit(1))).scalar()
     change = (
         F.when(F.col("old_state").isNull(), "added")
         .when(F.col("new_state").isNull(), "removed")
         .when(F.col("old_state") != F.col("new_state"), "changed")
     )
-    diff = new.join(old, "emplid", "full").withColumn("change", change).where(F.col("change").isNotNull())
-    return diff.where(older_files > 0).select("emplid", "change")
+    diff = new.join(old, "emplid", "full").withColumn("change", change)
+    return diff.where(F.col("change").isNotNull()).select("emplid", "change")

@@ -70,9 +70,10 @@ def status_rollup(spark, folder):
 
 
 def status_changes(spark, folder):
-    before = master_status(spark, folder, CHANGE_BEFORE, RUN_TIME)
-    after = master_status(spark, folder, CHANGE_AFTER, RUN_TIME)
-    return reports.status_changes(before, after)
+    matched = reconcile.matched_records(
+        silver_roster(spark, folder), silver_credentials(spark, folder), directory(spark, folder)
+    )
+    return reports.status_changes(matched, CHANGE_BEFORE, CHANGE_AFTER)
 
 
 def person_review_queue(spark, folder):
@@ -268,11 +269,9 @@ def row_counts(spark, folder):
 
 def directory_latest_accounts(spark, folder):
     """Upsert every directory export row into the current-accounts table and return it."""
-    from rosterlink.operators.accounts import latest_accounts
+    from rosterlink.plans.accounts import table_for, upsert_accounts
 
-    root = work_dir(spark, "directory_current")
-    current = latest_accounts(None, directory(spark, folder))
-    return tables.overwrite_snapshot(spark, current, "silver.directory_current", root)
+    return upsert_accounts(spark, directory(spark, folder), table_for(folder), work_dir(spark, "directory_current"))
 
 
 def person_resolution(spark, folder):

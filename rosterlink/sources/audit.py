@@ -35,7 +35,7 @@ def read_audit_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def write_audit_rows(rows: DataFrame, log_dir: str) -> None:
-    """Write one run's audit rows as that run's partition (rewriting only that partition).
+    """Write audit rows, each run's as its own partition (rewriting only those partitions).
 
     Nothing is written for an empty run.  Rewriting the same run's partition
     is idempotent, which makes a resumed run safe to finish twice.
@@ -47,7 +47,7 @@ def write_audit_rows(rows: DataFrame, log_dir: str) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         exact_csv(
-            rows.select(*_ORDER).coalesce(1).write.mode("overwrite").partitionBy("run_id"), writing=True
+            rows.select(*_ORDER).repartition("run_id").write.mode("overwrite").partitionBy("run_id"), writing=True
         ).csv(log_dir)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

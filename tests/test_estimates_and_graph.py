@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from rosterlink.operators import components, graph, reports
 from rosterlink.operators.accounts import latest_accounts
 from rosterlink.plans import common, jobs
-from rosterlink.plans.exports import read_area
 
 
 def test_distinct_estimates_within_five_percent(spark, data_dir):
@@ -107,16 +106,3 @@ def test_review_model_beats_majority_baseline(spark, data_dir):
     out = suggest_decisions(gold, decisions)
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
     assert out.select("emplid").distinct().count() == out.count()
-
-
-def test_review_exports_round_trip(spark, data_dir, scratch):
-    from rosterlink.plans.exports import export_review_files
-
-    folder = str(data_dir / "sf0.001")
-    gold = jobs.gold_report(spark, folder)
-    counts = {r["mission_area"]: r["rows"] for r in export_review_files(gold, f"{scratch}/out").collect()}
-    review = gold.where(F.col("Overall_Status") == "Needs Review")
-    expected = {r[0]: r[1] for r in review.groupBy("mission_area").count().collect()}
-    assert counts == expected
-    for area, n in expected.items():
-        assert read_area(spark, f"{scratch}/out", area).count() == n

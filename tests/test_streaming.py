@@ -1,10 +1,13 @@
 """Streaming upkeep equals the batch result, whatever the arrival grouping, and resumes."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from rosterlink.operators.accounts import latest_accounts
+from rosterlink.plans.accounts import upsert_accounts
+from rosterlink.sources.audit import read_audit_log
 from rosterlink.streaming import jobs as streaming
 
 
@@ -30,10 +33,44 @@ def test_directory_stream_matches_batch_and_resumes(spark, data_dir, scratch):
     assert _rows(current) == _rows(latest_accounts(None, rows))
 
 
+def test_files_land_alike_in_one_batch_or_many(spark, scratch):
+    day = lambda n: dt.datetime(2026, 1, n)
+    routes = spark.createDataFrame([(1, "roster", "people"), (2, "cards", "cards")], "priority int, pattern string, table_name string")
+    # Made-up exports: ids turn from digits to text, one file is damaged, one has a header alone.
+    files = [
+        ("roster 1.csv", day(1), b"ID,n\n1,2\n"), ("roster 2.csv", day(2), b"ID,n\nx45,3\n7,4\n"),
+        ("roster 3.xlsx", day(3), b"PK damaged"), ("cards 1.csv", day(1), b"n\n1\n"), ("cards 2.csv", day(2), b"n\n"),
+        ("cards 3.csv", day(3), b"n\nwords\n"), ("cards 4.csv", day(4), b"n\n5\n6\n"), ("other.csv", day(4), b"a\n1\n"),
+    ]
+    held = []
+    for name, max_files in (("one", None), ("many", 1)):
+        feed, root = f"{scratch}/{name}", f"{scratch}/{name}-out"
+        for f in files:
+            landed = spark.createDataFrame([f], "file_name string, modified timestamp, content binary").coalesce(1)
+            landed.write.mode("append").parquet(f"{feed}/landed_files.parquet")
+        result = streaming.ingest_landed_stream(
+            spark, feed, routes, root, f"{root}/checkpoint", database=f"stream_{name}", max_files=max_files
+        )
+        held.append(_rows(result))
+        log = read_audit_log(spark, f"{root}/log")
+        failed = {r["file_name"] for r in log.where("status != 'success'").collect()}
+        assert "roster 3.xlsx" in failed and log.where("file_name = 'other.csv'").isEmpty()
+    assert held[0] == held[1]
+    assert set(held[0]) == {("people", "roster 2.csv", day(2), 2), ("cards", "cards 4.csv", day(4), 2)}
+
+
+def test_accounts_absent_from_an_export_stay(spark, data_dir, scratch):
+    rows = spark.read.parquet(str(data_dir / "sf0.001" / "directory_accounts.parquet"))
+    first, second = rows.where("hash(samaccountname) % 2 = 0"), rows.where("hash(samaccountname) % 3 = 0")
+    for part in (first, second, second.limit(5)):
+        stored = upsert_accounts(spark, part, "stream_test.upserted", scratch)
+    assert _rows(stored) == _rows(latest_accounts(None, first.unionByName(second)))
+
+
 def test_audit_monitor_counts(spark, data_dir, scratch):
     log = spark.read.parquet(str(data_dir / "sf0.01" / "ingest_log.parquet"))
     feed = f"{scratch}/feed"
     log.repartition(3).write.parquet(f"{feed}/ingest_log.parquet")
     got = streaming.monitor_audit_stream(spark, feed, "stream_test.ingest_daily", f"{scratch}/t", f"{scratch}/c")
-    expected = streaming.daily_ingest_counts(log)
+    expected = streaming.daily_totals(streaming.file_counts(log))
     assert _rows(got.select(*expected.columns)) == _rows(expected)
