@@ -1,23 +1,25 @@
-"""Encoding whole texts with a `tokenizers` file, each distinct word once.
+"""Encoding whole texts with a byte-level `tokenizers` file, each distinct word once.
 
 A byte-level BPE tokenizer first splits a text into words and then encodes
 each on its own.  A blank that follows another character always opens a new
 word, and a line break between two characters is one by itself, so a text can
-be cut there and the encodings of the parts joined.  The library encodes every
-distinct part once per Python worker; repeats are looked up.
+be cut there and the encodings of the parts joined.  Parts are encoded once per
+Python worker; repeats are looked up.  Longer runs of white space are cut out
+first; what can't be cut safely is left to the tokenizer as a whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# White space next to white space, or the mark that is put at the cuts.
-_UNSAFE = re.compile(r"\s\s|\x00").search
+_RUN = re.compile(r"(\s{2,})")
+_PUNCTUATION = ".,;:!?\"')]}"
 
 
 def default_tokenizer() -> str:
@@ -25,40 +27,107 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _byte_characters() -> dict[int, int]:
+    """Byte-level vocabularies write printable Latin-1 bytes as themselves, others from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    return dict(zip(plain, plain, strict=True)) | {b: 256 + i for i, b in enumerate(other)}
+
+
+def _cut(text: str) -> list[str]:
+    parts = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    return parts[not parts[0] : len(parts) - (not parts[-1])] if text else []
+
+
 class Encoder:
     """Turns texts into token ids, as bytes of little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, most_words: int = 700_000):
-        """`most_words`: so many encoded words are kept; then the collection starts afresh."""
+    def __init__(self, path: str, most_words: int = 800_000):
+        """`most_words`: beyond so many encoded words the collection starts afresh."""
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        self._bpe = self._tokenizer.model.tokenize
+        self._characters = _byte_characters()
         self._most = most_words
-
-    def _learn(self, words: list[str]) -> None:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        owners = np.array(found.word_ids, np.int64)
-        cuts = (4 * np.searchsorted(owners, np.arange(len(words) + 1))).tolist()
-        self._known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
+        self._known: dict[str, bytes | None] = {}
+        self._gaps: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _gap(self, text: str) -> bytes:
+        """For white space and punctuation, of which there are few kinds."""
+        if text not in self._gaps:
+            self._gaps[text] = self._whole(text)
+        return self._gaps[text]
+
+    def _word(self, word: str) -> bytes:
+        if not (ids := self._known.get(word)):
+            found = self._bpe(word.encode().decode("latin-1").translate(self._characters))
+            ids = self._known[word] = array("I", [t.id for t in found]).tobytes()
+        return ids
+
+    def _learn(self, parts: set[str]) -> None:
+        """Encodes new parts; None for those whose borders aren't borders of words."""
+        mixed = []
+        for part in parts:
+            word = part.rstrip(_PUNCTUATION)
+            letters = word[1:] if word[:1] == " " else word
+            # Latin, Greek and Cyrillic letters: surely one word.
+            if letters.isalpha() and max(letters) < "\u0530":
+                ids = self._word(word)
+                self._known[part] = ids if part == word else ids + self._gap(part[len(word) :])
+            elif part == "\n":
+                self._known[part] = self._gap(part)
+            elif (bare := part.removeprefix(" ")) and bare == bare.strip() and not _RUN.search(bare):
+                mixed.append(part)
+            else:
+                self._known[part] = None
+        if mixed:
+            found = self._tokenizer.encode(mixed, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            owners = np.array(found.word_ids, np.int64)
+            cuts = (4 * np.searchsorted(owners, np.arange(len(mixed) + 1))).tolist()
+            self._known.update(zip(mixed, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
+
+    def _joined(self, parts: list[str]) -> bytes | None:
+        try:
+            return b"".join(map(self._known.__getitem__, parts))
+        except TypeError:  # a part without safe borders
+            return None
+
+    def _around_runs(self, text: str) -> bytes:
+        """A run of white space is a word without its last character; a last blank opens the next word."""
+        pieces = _RUN.split(text)
+        out, blank = [], ""
+        for i, piece in enumerate(pieces):
+            if i % 2 == 0:
+                parts = _cut(blank + piece)
+                self._learn(set(parts).difference(self._known))
+                ids = self._joined(parts)
+                out.append(self._whole(blank + piece) if ids is None else ids)
+            elif i == len(pieces) - 2 and not pieces[-1]:
+                out.append(self._gap(piece))
+                blank = ""
+            else:
+                blank = " " if piece[-1] == " " else ""
+                out.append(self._gap(piece[:-1]))
+                if not blank:
+                    out.append(self._gap(piece[-1]))
+        return b"".join(out)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for None or an empty text."""
-        parts = [
-            None if _UNSAFE(text) else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-            for text in (t or "" for t in texts)
-        ]
         if len(self._known) > self._most:
             self._known.clear()
-        if new := list(set(chain.from_iterable(p for p in parts if p)).difference(self._known)):
-            self._learn(new)
-        look = self._known.__getitem__
-        return [
-            self._whole(text) if p is None else b"".join(map(look, p))
-            for text, p in zip(texts, parts, strict=True)
-        ]
+        cut = [_cut(text or "") for text in texts]
+        self._learn(set(chain.from_iterable(cut)).difference(self._known))
+        encoded = []
+        for text, parts in zip(texts, cut, strict=True):
+            ids = None if text and "\0" in text else self._joined(parts)
+            if ids is None:
+                ids = self._whole(text) if "\0" in text else self._around_runs(text)
+            encoded.append(ids)
+        return encoded
 
 
 _ENCODERS: dict[str, Encoder] = {}
