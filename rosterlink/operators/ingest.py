@@ -32,20 +32,13 @@ AUDIT_COLUMNS = (
 
 
 def route_files(files: DataFrame, routes: DataFrame) -> DataFrame:
-    """`files` with table_name and priority of the first route whose pattern the name contains, ignoring case.
-
-    The routes, in order of priority, are one value of a scalar subquery.
-    """
-    in_order = routes.select(
-        F.sort_array(F.collect_list(F.struct("priority", F.lower("pattern").alias("pattern"), "table_name")))
-    ).scalar()
-    fits = F.filter("_routes", lambda r: F.contains(F.lower("file_name"), r["pattern"]))
-    return (
-        files.withColumn("_routes", in_order)
-        .withColumn("_route", F.get(fits, F.lit(0)))
-        .withColumns({"table_name": F.col("_route.table_name"), "priority": F.col("_route.priority")})
-        .drop("_routes", "_route")
+    """`files` with table_name and priority of the first route whose pattern the name contains, ignoring case."""
+    names = files.select(F.col("file_name").alias("_name")).distinct()
+    fits = F.contains(F.lower("_name"), F.lower("pattern"))
+    first = names.join(routes.select("priority", "pattern", "table_name"), fits).groupBy("_name").agg(
+        F.min_by("table_name", "priority").alias("table_name"), F.min("priority").alias("priority")
     )
+    return files.drop("table_name", "priority").join(first, F.col("file_name") == F.col("_name"), "left").drop("_name")
 
 
 def is_success(status: Column) -> Column:

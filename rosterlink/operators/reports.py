@@ -502,6 +502,29 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
     )
 
 
+def open_decisions(gold: DataFrame, decisions: DataFrame) -> DataFrame:
+    """People whose latest decision has no effect yet, with what they can still use.
+
+    A removal is open while an account or credential is active, an extension
+    while no contract is.
+    """
+    latest = decisions.groupBy(F.col("emplid").cast("int").alias("emplid")).agg(
+        F.max(F.struct("decided_at", "decision")).alias("last")
+    )
+    live = lambda status: F.col(status) == "Active"
+    people = gold.where(F.col("emplid").isNotNull()).groupBy("emplid").agg(
+        F.max(F.coalesce(live("EmpowHR_Status"), F.lit(False))).alias("contracted"),
+        F.max(F.coalesce(live("AD_Account_Status"), F.lit(False)) | F.coalesce(live("PIV_Status"), F.lit(False))).alias("access"),
+        _sorted_set(F.when(live("AD_Account_Status"), F.col("samaccountname"))).alias("accounts"),
+        _sorted_set(F.when(live("PIV_Status"), F.col("mission_area"))).alias("mission_areas"),
+    )
+    decision = F.col("last.decision")
+    is_open = ((decision == "remove_access") & F.col("access")) | ((decision == "extend_contract") & ~F.col("contracted"))
+    return people.join(latest, "emplid").where(is_open).select(
+        "emplid", "last.decision", "last.decided_at", "accounts", "mission_areas"
+    )
+
+
 def review_outcome_by_note(gold: DataFrame, decisions: DataFrame) -> DataFrame:
     pairs = gold.where(F.col("emplid").isNotNull()).select("emplid", "Review_Notes").distinct()
     return (

@@ -92,6 +92,10 @@ def review_outcome_by_note(spark, folder):
     return reports.review_outcome_by_note(gold_report(spark, folder), _t(spark, folder, "review_decisions"))
 
 
+def open_decisions(spark, folder):
+    return reports.open_decisions(gold_report(spark, folder), _t(spark, folder, "review_decisions"))
+
+
 def gold_quality_checks(spark, folder):
     """Invariant checks of the gold report; raises when any check fails."""
     checks = reports.gold_quality_checks(
@@ -386,6 +390,28 @@ def ingest_literal_history(spark, folder):
     return _ingest(spark, folder, "latest")
 
 
+def _snapshots(spark, folder):
+    from rosterlink.operators.history import landed_snapshots
+
+    cell_path = f"{work_dir(spark, 'snapshots')}/cells"
+    return landed_snapshots(_landed(spark, folder), _t(spark, folder, "file_routes"), cell_path)
+
+
+def export_health(spark, folder):
+    """Every landed export compared with the one before it."""
+    from rosterlink.operators import history
+
+    return history.export_health(*_snapshots(spark, folder))
+
+
+def status_history(spark, folder):
+    """Dated contract and credential states of every person, from all landed exports."""
+    from rosterlink.operators import history
+
+    snapshots, _, rows = _snapshots(spark, folder)
+    return history.status_history(snapshots, rows)
+
+
 def roster_version_diff(spark, folder):
     from rosterlink.operators.versions import roster_version_diff as diff
 

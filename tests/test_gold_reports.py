@@ -84,6 +84,22 @@ def test_outcomes_by_note_use_the_latest_decision(spark):
     ]
 
 
+def test_decisions_without_effect_are_open(spark):
+    report = gold(spark, [*ROWS, ROWS[0]]).withColumns({
+        "EmpowHR_Status": F.when(F.col("emplid") < 3, "Active").otherwise("Inactive"),
+        "AD_Account_Status": F.when(F.col("samaccountname").isin("a1", "a3", "b4"), "Active").otherwise("Disabled"),
+    })
+    later = AT + dt.timedelta(hours=1)
+    decisions = spark.createDataFrame(
+        [(1, AT, "keep_active"), (1, later, "remove_access"), (2, AT, "extend_contract"), (3, AT, "extend_contract"),
+         (4, AT, "remove_access"), (4, later, "fix_record"), (9, AT, "remove_access")],
+        "emplid bigint, decided_at timestamp, decision string",
+    )
+    assert rows_of(reports.open_decisions(report, decisions)) == [
+        (1, "remove_access", later, ["a1"], ["ARS"]), (3, "extend_contract", AT, ["a3"], []),
+    ]
+
+
 def test_status_changes_lists_people_who_differ(spark):
     rows = [
         (1, "A", dt.date(2026, 4, 1), "Active", "Active"),  # runs out in between
