@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlink.functions import rules
 from rosterlink.functions.keys import normalize_key
 from rosterlink.operators import cells as cell_ops
-from rosterlink.operators import ingest
+from rosterlink.operators import ingest, reconcile
+from rosterlink.operators.cleanse import ROSTER_COLUMNS
+from rosterlink.operators.reports import utc_date
 from rosterlink.sources import landing
 
 ROSTER_TABLE = "contractor_roster_bronze"
@@ -22,9 +25,9 @@ def landed_snapshots(landed: DataFrame, routes: DataFrame, cell_path: str) -> tu
     """(snapshots, columns, rows) of all routed exports that could be loaded.
 
     snapshots: path, file_name, table_name, modified and number, counting each
-    table's exports from 1 in order.  columns: path and column_name.  rows: path
-    and the emplid and state of each row with a value.  The parsed cells are kept
-    under `cell_path`.
+    table's exports from 1 in order.  columns: path and column_name.  rows: path,
+    emplid, state and expiry of each row with a value, and whether silver keeps
+    it.  The parsed cells are kept under `cell_path`.
     """
     routed = ingest.route_files(landed, routes).where(F.col("table_name").isNotNull())
     # Paths are unique, file names need not be.
@@ -51,12 +54,16 @@ def landed_snapshots(landed: DataFrame, routes: DataFrame, cell_path: str) -> tu
         .agg(
             value("ID").alias("roster_id"), value("Employee_ID").alias("card_id"),
             value("Contract_Status").alias("contract"), value("Current_Issuance_Status").alias("issuance"),
+            value("Expire_Date").alias("expiry"), F.count("column_name").alias("filled"),
+            F.count_if(F.col("column_name").isin(*ROSTER_COLUMNS)).alias("filled_roster"),
         )
         .join(snapshots.select("path", "table_name"), "path")
         .select(
             "path",
             normalize_key(F.when(is_roster, F.col("roster_id")).otherwise(F.col("card_id"))).alias("emplid"),
             F.trim(F.when(is_roster, F.col("contract")).otherwise(F.col("issuance"))).alias("state"),
+            "expiry",
+            (F.when(is_roster, F.col("filled_roster")).otherwise(F.col("filled")) > 0).alias("in_silver"),
         )
     )
     return snapshots, columns, rows
@@ -124,3 +131,53 @@ def status_history(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
         .join(times.withColumnsRenamed({"number": "next", "modified": "valid_to"}), ["table_name", "next"], "left")
         .select("table_name", "emplid", "version", "states", "valid_from", "valid_to")
     )
+
+
+def status_trend(snapshots: DataFrame, rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Gold rows and people per report day and overall status, as the daily run would have found them.
+
+    A report day is a day on which an export came in, from the first roster on.
+    Each side is first counted per day, person and what the rules look at; the
+    report's rows are then products of counts, so it is never built day by day.
+    """
+    dated = snapshots.withColumn("came", utc_date(F.col("modified")))
+    first = dated.where(F.col("table_name") == ROSTER_TABLE).agg(F.min("came")).scalar()
+    days = dated.select(F.col("came").alias("day")).distinct().where(F.col("day") >= first)
+    # Exports times days, both few: which export each table held on each day.
+    holding = (
+        days.join(dated, F.col("came") <= F.col("day"))
+        .groupBy("day", "table_name").agg(F.max_by("path", "number").alias("path"))
+    )
+    held = rows.where("in_silver").join(holding, "path")
+    is_roster = F.col("table_name") == ROSTER_TABLE
+    contract = rules.contract_status(F.col("state"), rules.parse_expiry(F.col("expiry")), F.col("day"))
+    roster = held.where(is_roster).groupBy("day", "emplid", contract.alias("contract")).agg(F.count("*").alias("n"))
+    cards = (
+        held.where(~is_roster & F.col("emplid").isNotNull())
+        .groupBy("day", "emplid", rules.credential_status(F.col("state")).alias("credential"))
+        .agg(F.count("*").alias("cards"))
+    )
+    # The rules ask of a description only whether it is there and names a leave.
+    leave = F.when(F.col("description").contains(rules.LEAVE_MARKERS[0]) | F.col("description").contains(rules.LEAVE_MARKERS[1]),
+                   rules.LEAVE_MARKERS[0]).when(F.col("description").isNotNull(), "")
+    accounts = (
+        reconcile.keyed_directory(directory).where(F.col("emplid").isNotNull())
+        .join(roster.select("emplid").distinct(), "emplid", "left_semi")
+        .groupBy("emplid", F.col("AD_Account_Status").alias("account"), leave.alias("leave"), utc_date(F.col("ingest_date")).alias("came"))
+        .agg(F.count("*").alias("n"))
+        .join(days, F.col("came") <= F.col("day"))
+        .groupBy("day", "emplid", "account", "leave").agg(F.sum("n").alias("accounts"))
+    )
+    status = rules.overall_status(
+        F.col("contract"), F.col("credential"), F.col("account"), F.col("leave"),
+        F.col("cards").isNull().cast("int"), F.col("accounts").isNull().cast("int"),
+    )
+    one = F.lit(1)
+    return (
+        roster.join(cards, ["day", "emplid"], "left").join(accounts, ["day", "emplid"], "left")
+        .groupBy("day", status.alias("Overall_Status"))
+        .agg(
+            F.sum(F.col("n") * F.coalesce("cards", one) * F.coalesce("accounts", one)).alias("rows"),
+            F.count_distinct("emplid").alias("people"),
+        )
+    )

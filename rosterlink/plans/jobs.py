@@ -412,6 +412,14 @@ def status_history(spark, folder):
     return history.status_history(snapshots, rows)
 
 
+def status_trend(spark, folder):
+    """How the overall statuses developed from day to day, replayed from all landed exports."""
+    from rosterlink.operators import history
+
+    snapshots, _, rows = _snapshots(spark, folder)
+    return history.status_trend(snapshots, rows, directory(spark, folder))
+
+
 def roster_version_diff(spark, folder):
     from rosterlink.operators.versions import roster_version_diff as diff
 

@@ -46,3 +46,43 @@ def test_history_has_a_row_for_each_run(snapshots):
         (roster, 2, 2, ["A"], DAY[5], None),
         (roster, 3, 1, [], DAY[2], DAY[5]),
     ]
+
+
+def test_trend_equals_a_daily_rebuild_of_the_report(spark, data_dir, scratch):
+    """Each day's counts are those of the report built from that day's newest exports."""
+    from collections import Counter
+
+    from rosterlink.operators import cleanse, reconcile
+    from rosterlink.operators.cells import clean_columns
+    from rosterlink.plans.bronze import wide_table
+    from rosterlink.sources import landing
+
+    read = lambda name: spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet"))
+    directory = read("directory_accounts")
+    snapshots, _, rows = history.landed_snapshots(read("landed_files"), read("file_routes"), f"{scratch}/cells")
+    trend = history.status_trend(snapshots, rows, directory)
+    found = {}
+    for r in trend.collect():
+        found.setdefault(r["day"], {})[r["Overall_Status"]] = (r["rows"], r["people"])
+    exports = sorted(snapshots.collect(), key=lambda r: r["number"])
+    assert sorted(found) == sorted({r["modified"].date() for r in exports if r["modified"].date() >= min(found)})
+    for day in (min(found), sorted(found)[len(found) // 2], max(found)):
+        tables = {}
+        for export in exports:
+            if export["modified"].date() <= day:
+                tables[export["table_name"]] = export["path"]
+        built = {}
+        for table, path in tables.items():
+            one = landing.store_cells(
+                landing.read_landed(read("landed_files").where(f"path = '{path}'")), f"{scratch}/{day}/{table}"
+            )
+            name = one.first()["file_name"]
+            built[table] = wide_table(one, name, clean_columns(one).collect())
+        roster = cleanse.silver_roster(built.pop(history.ROSTER_TABLE), DAY[0])
+        empty = spark.createDataFrame([], "Employee_ID string, Current_Issuance_Status string")
+        creds = cleanse.silver_credentials(built or {"none": empty}, DAY[0])
+        accounts = directory.where(f"to_date(ingest_date) <= '{day}'")
+        gold = reconcile.master_status(roster, creds, accounts, day).select("Overall_Status", "emplid").collect()
+        counts = Counter(r["Overall_Status"] for r in gold)
+        people = {s: len({r["emplid"] for r in gold if r["Overall_Status"] == s} - {None}) for s in counts}
+        assert found[day] == {s: (n, people[s]) for s, n in counts.items()}, day
