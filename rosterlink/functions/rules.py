@@ -1,9 +1,8 @@
 """Status rules of the reconciliation report, as Column expressions.
 
 Every comparison is exact and case-sensitive, and a NULL input fails every
-test, exactly like the SQL `CASE` chains these rules come from.  Keeping them
-as built-in expressions means Catalyst folds the literals and the whole
-classification runs in generated code after the joins.
+test.  As these are built-in expressions, Catalyst folds the literals and the
+whole classification runs in generated code after the joins.
 """
 
 from __future__ import annotations
