@@ -3,7 +3,8 @@
 Each constant is a DuckDB query over the input tables registered as views
 under their own names, written independently of the DataFrame code, with the
 same report date and run time as the jobs.  Tests compare job output with
-these rows.  Shared pieces (the id rule, the silver tables) are common table expressions composed into each statement.
+these rows.  Shared pieces (the id rule, the silver tables) are common table
+expressions composed into each statement.
 """
 
 from __future__ import annotations
