@@ -14,6 +14,7 @@ through, and the join decides all the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlink.llm.tables import stored
+from rosterlink.llm.bitmaps import bitmap_of, passes
+from rosterlink.llm.tables import stored, without_ids
 from rosterlink.llm.words import gram_hashes, mixed, word_hashes
 from rosterlink.session import ship_package
 
 WINDOW = 13
 K = 8
-# Bits of the bitmap: 64 for each fingerprint, between these powers of two (16 MB at most).
-LEAST_BITS, MOST_BITS = 20, 27
-BUCKET = 32768  # bits in one value of Spark's bitmap functions
 
 # Words are runs of letters and digits, ASCII letters in lower case; all characters
 # beyond ASCII belong to words.
@@ -81,11 +80,11 @@ _SEED_TYPE = pa.struct([
 ])
 
 
-def _seeds(hashes: np.ndarray, lengths: list[int], passes) -> list[dict]:
+def _seeds(hashes: np.ndarray, lengths: list[int], known) -> list[dict]:
     found = []
     for length in lengths:
         at, grams = fingerprints(hashes, length)
-        kept = np.flatnonzero(passes(grams))
+        kept = np.flatnonzero(known(grams))
         for p, gram in zip(at[kept].tolist(), grams[kept].view(np.int64).tolist(), strict=True):
             before, after = _around(hashes, p, length)
             found.append({"length": length, "at": p, "gram": gram, "before": before, "after": after})
@@ -95,11 +94,7 @@ def _seeds(hashes: np.ndarray, lengths: list[int], passes) -> list[dict]:
 def _seeded(lengths: list[int] | None, bitmap: np.ndarray | None):
     """Batches of (id, text) to (row, id, n_words, seeds); without `lengths`, each text's own."""
 
-    def passes(grams: np.ndarray) -> np.ndarray:
-        if bitmap is None:
-            return np.ones(len(grams), bool)
-        bit = grams & np.uint64(8 * len(bitmap) - 1)
-        return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    known = (lambda grams: np.ones(len(grams), bool)) if bitmap is None else partial(passes, bitmap)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -111,7 +106,7 @@ def _seeded(lengths: list[int] | None, bitmap: np.ndarray | None):
                     hashes = word_hashes(words(text.as_py()))
                     counts.append(len(hashes))
                     own = lengths if lengths is not None else [min(len(hashes), WINDOW)] if len(hashes) else []
-                    seeds.append(_seeds(hashes, own, passes))
+                    seeds.append(_seeds(hashes, own, known))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(row, row + len(counts))), part.column(0), pa.array(counts, pa.int64()),
                      pa.array(seeds, pa.list_(_SEED_TYPE))],
@@ -126,20 +121,6 @@ def _texts(df: DataFrame, row_id: str, text: str) -> DataFrame:
     return df.select(F.col(row_id).cast("long").alias("id"), F.col(text).cast("string").cast("binary").alias("text"))
 
 
-def _bitmap(grams: DataFrame) -> np.ndarray:
-    """A bitmap with a bit set for the low digits of each of `grams.gram`."""
-    bits = min(MOST_BITS, max(LEAST_BITS, (64 * grams.count()).bit_length()))
-    place = F.col("gram").bitwiseAND((1 << bits) - 1) + 1
-    parts = grams.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    out = np.zeros((1 << bits) // 8, np.uint8)
-    for part in parts.toLocalIterator():
-        at = (part["bucket"] - 1) * BUCKET // 8
-        out[at : at + BUCKET // 8] = np.frombuffer(part["bits"], np.uint8)
-    return out
-
-
 def _agreeing(x: str, y: str) -> Column:
     """How many leading elements two arrays share."""
     same = F.zip_with(x, y, lambda a, b: F.coalesce(a == b, F.lit(False)))
@@ -167,7 +148,7 @@ def benchmark_overlap(
     )
     lengths = sorted(x["length"] for x in items.select("length").distinct().collect())
     marked = stored(
-        _texts(docs, doc_id, text).mapInArrow(_seeded(lengths, _bitmap(items)), _SCHEMA), "seeded_documents"
+        _texts(docs, doc_id, text).mapInArrow(_seeded(lengths, bitmap_of(items, "gram")), _SCHEMA), "seeded_documents"
     )
     of_item = items.select(
         F.col("id").alias("item"), "length", "gram",
@@ -214,4 +195,4 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         benchmark_overlap(docs, benchmark).where(contaminated()).select(F.col("id").alias("doc_id")).distinct(),
         "contaminated",
     )
-    return docs.join(found, "doc_id", "left_anti")
+    return without_ids(docs, found)

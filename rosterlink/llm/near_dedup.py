@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rosterlink.llm.tables import stored
+from rosterlink.llm.bitmaps import MOST_BITS, bitmap_of, passes
+from rosterlink.llm.tables import stored, without_ids
 from rosterlink.llm.words import gram_hashes, mixed, word_hashes
 from rosterlink.operators.components import component_roots
 from rosterlink.session import ship_package
@@ -35,6 +36,8 @@ BANDS, ROWS = 42, 6
 COORDINATES = BANDS * ROWS
 # Shingles that are sketched together; bounds a task's memory.
 CHUNK = 400_000
+# Documents with possible partners that a bitmap can tell from the rest: 16 bits for each.
+MOST_MEMBERS = (1 << MOST_BITS) // 16
 
 
 def shingle_set(text: str | None, k: int) -> np.ndarray:
@@ -103,9 +106,12 @@ def _signatures(k: int):
     return batches
 
 
-def _sets(k: int):
+def _sets(k: int, bitmap: np.ndarray | None):
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
+            if bitmap is not None:
+                ids = batch.column(0).to_numpy().view(np.uint64)
+                batch = batch.filter(pa.array(passes(bitmap, ids)))
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 sets = [shingle_set(text.as_py(), k).view(np.int64) for text in part.column(1)]
@@ -116,6 +122,22 @@ def _sets(k: int):
     return batches
 
 
+def _member_sets(texts: DataFrame, members: DataFrame, k: int, repeated: bool) -> DataFrame:
+    """(id, items): the shingle sets of the documents in `members`, each id once.
+
+    Up to MOST_MEMBERS ids are sent to the tasks as a bitmap, so that no text is
+    moved; the few other documents that it lets through do no harm.  More ids
+    are joined with the texts.
+    """
+    bitmap = None
+    if members.count() <= MOST_MEMBERS:
+        bitmap = bitmap_of(members, "id")
+    else:
+        texts = texts.join(members, "id", "left_semi")
+    sets = texts.mapInArrow(_sets(k, bitmap), "id long, items array<long>")
+    return sets.dropDuplicates(["id"]) if repeated else sets
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     x = sets.select(F.col("id").alias("a"), F.col("items").alias("x"))
@@ -206,12 +228,9 @@ def near_duplicates(
         .select(F.col("first").alias("a"), F.col("pivot.first").alias("b"))
         .distinct()
     )
-    members = crowded.select(F.col("first").alias("id")).distinct()
-    sets = stored(
-        texts.join(members, "id", "left_semi").dropDuplicates(["id"])
-        .mapInArrow(_sets(k), "id long, items array<long>"),
-        "shingle_sets",
-    )
+    members = stored(crowded.select(F.col("first").alias("id")).distinct(), "members")
+    repeated = signed.select("id").distinct().count() < signed.count()
+    sets = stored(_member_sets(texts, members, k, repeated), "shingle_sets")
     links = stored(_links(pairs, sets, percent), "near_links")
     roots = component_roots(links)
 
@@ -243,7 +262,7 @@ def one_of_each(docs: DataFrame, **settings) -> DataFrame:
     """
     found = stored(near_duplicates(docs, **settings), "near_duplicates")
     surplus = found.where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    left = docs.join(surplus, "doc_id", "left_anti")
+    left = without_ids(docs, stored(surplus, "surplus"))
     if found.groupBy("id").count().where("count > 1").isEmpty():
         return left
     return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from rosterlink.llm import near_dedup
 
@@ -31,7 +32,9 @@ def edited(text, edits, rng):
     return " ".join(words)
 
 
-def test_groups_equal_a_comparison_of_all_pairs(make_docs, prose):
+@pytest.mark.parametrize("most_members", [near_dedup.MOST_MEMBERS, 0])
+def test_groups_equal_a_comparison_of_all_pairs(make_docs, prose, monkeypatch, most_members):
+    monkeypatch.setattr(near_dedup, "MOST_MEMBERS", most_members)
     rng = random.Random(3)
     base, other = prose(150, 10**6), prose(90, 10**6)
     texts = dict(enumerate([None, "", "  ", "one two", "One  TWO", "one", base, base.upper().lower(), prose(5000)]))
