@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -53,6 +54,45 @@ def encoding(path: str) -> tiktoken.Encoding:
     return _ENCODINGS[path]
 
 
+def _covered(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Where `spans` lie, merged and in order.
+
+    A span that ends amid ASCII letters and digits has only part of something
+    longer, so it is cut back to where these begin.
+    """
+    merged: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            start, last = merged.pop()
+            end = max(end, last)
+        merged.append((start, end))
+    amid = lambda at: at > 0 and len(pair := text[at - 1 : at + 1]) == 2 and pair.isascii() and pair.isalnum()
+    whole = []
+    for start, end in merged:
+        while start < end and amid(end):
+            end -= 1
+        while start < end and amid(start):
+            start += 1
+        if start < end:
+            whole.append((start, end))
+    return whole
+
+
+def _long_strings(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of long strings, or of what `covered` leaves of them if that could be a credential."""
+    ends = [end for _, end in covered]
+    for m in _LONG.finditer(text):
+        if _KNOWN.fullmatch(m[0]):
+            continue
+        at, i = m.start(), bisect_right(ends, m.start())
+        while at < m.end():
+            start, end = covered[i] if i < len(covered) else (m.end(), m.end())
+            start = min(start, m.end())
+            if start - at >= LEAST_VALUE and not _KNOWN.fullmatch(text, at, start):
+                yield at, start
+            at, i = end, i + 1
+
+
 def secret_spans(text: str | None, ranks: str, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """Sorted (start, number of the kind, end) in code points, ends exclusive; none for None."""
     text = text or ""
@@ -60,12 +100,9 @@ def secret_spans(text: str | None, ranks: str, chars_per_token: float = CHARS_PE
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    base = tuple(spans)
-    for m in _LONG.finditer(text):
-        if _KNOWN.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, _, b in base):
-            continue
-        if len(m[0]) < chars_per_token * len(encoding(ranks).encode_ordinary(m[0])):
-            spans.append((m.start(), 3, m.end()))
+    for start, end in _long_strings(text, _covered(text, spans)):
+        if end - start < chars_per_token * len(encoding(ranks).encode_ordinary(text[start:end])):
+            spans.append((start, 3, end))
     return sorted(spans)
 
 
