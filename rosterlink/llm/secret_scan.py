@@ -30,20 +30,26 @@ LEAST_VALUE = 12
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
-# Hexadecimal lengths of MD5, SHA-1 and the SHA-2 family; UUIDs; words joined by _ - or /.
+# Hexadecimal lengths of MD5, SHA-1 and the SHA-2 family; UUIDs; dates and numbers.
 _KNOWN = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
-    r"|[-_/+]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})[-_/+]+)*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[-_/+]*"
+    r"|[-_/+]*(?:[0-9]+|[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}(?:[-_/+]+[0-9]{4}\1[0-9]{2}\1[0-9]{2})*)[-_/+]*"
 )
+# Letters of one case, or with a capital first, and short numbers, joined by _ - / or +.
+_WORDS = re.compile(
+    r"(?=[^A-Za-z]*[A-Za-z])[-_/+]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})[-_/+]+)*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[-_/+]*"
+)
+_LETTERS = re.compile(r"[A-Za-z]+")
 CHARS_PER_TOKEN = 2.2
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
 
 
-def default_ranks() -> str:
-    """The rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_ranks() -> tuple[str, str]:
+    """The rank files in the folder that TOKENIZER_DIR names: the usual one, and one for many languages."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
 
 
 def encoding(path: str) -> tiktoken.Encoding:
@@ -93,7 +99,20 @@ def _long_strings(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[i
             at, i = end, i + 1
 
 
-def secret_spans(text: str | None, ranks: str, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
+def is_random(string: str, ranks: tuple[str, str], chars_per_token: float = CHARS_PER_TOKEN) -> bool:
+    """Whether a string has fewer characters per token than language has."""
+    few = lambda parts, path: sum(map(len, parts)) < chars_per_token * sum(
+        len(encoding(path).encode_ordinary(part)) for part in parts
+    )
+    if not _WORDS.fullmatch(string):
+        return few([string], ranks[0])
+    letters = _LETTERS.findall(string)
+    return few(letters, ranks[0]) and few(letters, ranks[1])
+
+
+def secret_spans(
+    text: str | None, ranks: tuple[str, str], chars_per_token: float = CHARS_PER_TOKEN
+) -> list[tuple[int, int, int]]:
     """Sorted (start, number of the kind, end) in code points, ends exclusive; none for None."""
     text = text or ""
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= LEAST_VALUE]
@@ -101,7 +120,7 @@ def secret_spans(text: str | None, ranks: str, chars_per_token: float = CHARS_PE
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     for start, end in _long_strings(text, _covered(text, spans)):
-        if end - start < chars_per_token * len(encoding(ranks).encode_ordinary(text[start:end])):
+        if is_random(text[start:end], ranks, chars_per_token):
             spans.append((start, 3, end))
     return sorted(spans)
 
@@ -116,7 +135,7 @@ def redact(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
     return "".join([*parts, text[done:]])
 
 
-def find_secrets(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, ranks: tuple[str, str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, spans) for every row of `docs`; `spans` holds (kind, start, end) in order of start and kind.
 
     NULL and empty texts have no spans; rows without an id and repeated rows
@@ -137,7 +156,7 @@ def find_secrets(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str
     return rows.mapInArrow(batches, "id long, spans array<struct<kind:string,start:long,end:long>>")
 
 
-def without_secrets(docs: DataFrame, ranks: str, mark: str = "[REDACTED]") -> DataFrame:
+def without_secrets(docs: DataFrame, ranks: tuple[str, str], mark: str = "[REDACTED]") -> DataFrame:
     """The documents with `mark` in place of every secret, and `n_chars` (if there) adjusted."""
     ship_package(docs.sparkSession)
     names = docs.columns
