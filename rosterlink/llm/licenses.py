@@ -4,8 +4,9 @@ Every pair of neighbouring words of a text is joined with its positions in
 phrases of known licenses.  A pair at word p of the text and position q of a
 phrase votes for the diagonal p - q, which is where the phrase would start.  A
 short phrase must win all votes of a diagonal.  For longer notices neighbouring
-diagonals are merged, since an added or missing word shifts the rest, and a
-share of the votes within one phrase length decides.
+diagonals are merged, since an added or missing word shifts the rest.  The place
+is then compared with the notice: the share of its word pairs that stand there in
+the notice's order decides.
 
 Texts are reduced to word pairs inside their own rows, and a bitmap of the few
 phrase pairs lets only promising ones out; the join then decides.
@@ -63,6 +64,20 @@ def _templates(spark) -> DataFrame:
     )
 
 
+def _in_order(votes: Column, size: Column) -> Column:
+    """The most of (at, -position) `votes` that rise in both the text and a phrase of `size` pairs."""
+    # best[q]: the longest such row that ends with the phrase's pair q.  A pair of the text
+    # comes with its last position first, so that it can't follow itself.
+    best = F.aggregate(
+        F.sort_array(votes),
+        F.array_repeat(F.lit(0), size),
+        lambda best, vote: F.transform(best, lambda length, q: F.when(
+            q == -vote["back"], F.coalesce(F.array_max(F.slice(best, 1, q)), F.lit(0)) + 1
+        ).otherwise(length)),
+    )
+    return F.when(F.size(votes) == 1, F.lit(1)).otherwise(F.array_max(best))
+
+
 def license_notices(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """(row, n_words, n_exact, first_word, last_word, exact_labels, labels, score) per row of `docs`.
 
@@ -103,21 +118,20 @@ def license_notices(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
         paired.select("row", "n_words", promising.alias("found")).withColumn("id", F.monotonically_increasing_id()),
         "license_pairs",
     )
-    diagonals = (
+    votes = (
         marked.select("id", F.inline("found"))
         .join(F.broadcast(templates), "pair")
-        .groupBy("id", "template", "label", "exact", "votes", (F.col("at") - F.col("position")).alias("diagonal"))
-        .agg(F.count("*").alias("won"))
+        .withColumn("diagonal", F.col("at") - F.col("position"))
     )
-    exact = diagonals.where("exact").select(
-        "id", "label", "exact", "diagonal", (F.col("won") / F.col("votes")).alias("share")
-    )
-    # Votes on this and the next few diagonals, none of which counts twice for one word pair.
+    exact = votes.where("exact").groupBy("id", "template", "label", "exact", "votes", "diagonal").agg(
+        F.count("*").alias("won")
+    ).select("id", "label", "exact", "diagonal", (F.col("won") / F.col("votes")).alias("share"))
+    # Votes on this and the next few diagonals: a few for each pair of the notice at most.
     merged = Window.partitionBy("id", "template").orderBy("diagonal").rangeBetween(Window.currentRow, DRIFT)
-    loose = diagonals.where("not exact").select(
-        "id", "label", "exact", "diagonal",
-        F.least(F.sum("won").over(merged) / F.col("votes"), F.lit(1.0)).alias("share"),
-    )
+    loose = votes.where("not exact").select(
+        "id", "label", "exact", "diagonal", "votes",
+        F.collect_list(F.struct("at", (-F.col("position")).alias("back"))).over(merged).alias("near"),
+    ).select("id", "label", "exact", "diagonal", (_in_order(F.col("near"), F.col("votes")) / F.col("votes")).alias("share"))
     whole = F.col("exact") & (F.col("share") == 1)
     found = exact.unionByName(loose).groupBy("id").agg(
         F.count_if(whole).alias("n_exact"),

@@ -25,3 +25,16 @@ def test_phrases_and_notices(make_docs):
         assert got == cases[text], text
         assert 0 <= r["score"] <= 1 and (r["score"] == 1 or not r["n_exact"])
     assert licenses.license_notices(make_docs([(1, "a")]).limit(0)).count() == 0
+
+
+def test_a_notice_counts_each_word_pair_once_and_in_order(make_docs):
+    cases = {
+        "subject to the subject to the terms of use": ([], 4 / 8),
+        "subject to the terms of the mozilla public license": (["mpl"], 1),
+        "subject to these terms of the mozilla public license": (["mpl"], 6 / 8),
+        "subject to all the terms of the mozilla public license": (["mpl"], 7 / 8),
+        "the mit license under the released under": ([], 2 / 4),
+    }
+    texts = list(cases)
+    for r in licenses.license_notices(make_docs(enumerate(texts))).collect():
+        assert (r["labels"], r["score"]) == cases[texts[r["row"]["doc_id"]]], texts[r["row"]["doc_id"]]
