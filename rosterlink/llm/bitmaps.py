@@ -14,8 +14,13 @@ BUCKET = 32768  # bits in one value of Spark's bitmap functions
 def bitmap_of(values: DataFrame, column: str) -> np.ndarray:
     """A bitmap with a bit set for the low digits of each value of a long column."""
     bits = min(MOST_BITS, max(LEAST_BITS, (64 * values.count()).bit_length()))
-    place = F.col(column).bitwiseAND((1 << bits) - 1) + 1
-    parts = values.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+    return set_places(values.select(F.col(column).bitwiseAND((1 << bits) - 1).alias("place")), "place", bits)
+
+
+def set_places(places: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bitmap of 2 ** `bits` bits with those set that a long column names, from 0 on."""
+    place = F.col(column) + 1
+    parts = places.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
     out = np.zeros((1 << bits) // 8, np.uint8)

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from rosterlink.llm import (
     chat,
+    collocations,
     decontaminate,
+    filter_audit,
     licenses,
     near_dedup,
     packing,
     quality,
+    quality_model,
     secret_scan,
     token_files,
     url_rules,
@@ -129,3 +132,24 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each of the 120 orders in which they can run, by language."""
+    flagged = filter_audit.flagged_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.interactions(flagged, "ABCDE")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned quality score for every document; a third of the labels is held out for testing."""
+    docs = read_table(spark, folder, "documents")
+    model = quality_model.learn_quality(docs, read_table(spark, folder, "labels"))
+    return quality_model.with_scores(docs, model).select(
+        "doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
