@@ -14,6 +14,8 @@ phrase pairs lets only promising ones out; the join then decides.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def license_notices(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     from 0; NULL without any).  The label lists are distinct and sorted;
     `labels` has those of NOTICES, too.  `score` is the largest share of a
     phrase's word pairs found in its order, 0 without any.  NULL and empty
-    texts have no words.
+    texts have no words.  Repeated rows give repeated rows, an empty table none.
     """
     templates = _templates(docs.sparkSession)
     # Bounded by the phrases above: a few dozen hashes.
@@ -97,9 +99,11 @@ def license_notices(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     signed = [b - (1 << 64) if b >= 1 << 63 else b for b in bits]
     bitmap = F.lit(signed).cast("array<long>")
 
+    # \A and \z, since ^ and $ also match beside some line separators, which belong to words.
+    lower = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase, ascii_lowercase)
     split = docs.select(
         F.struct(*keep).alias("row"),
-        F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), "^" + BETWEEN_WORDS + "|" + BETWEEN_WORDS + "$", "").alias("text"),
+        F.regexp_replace(lower, r"\A" + BETWEEN_WORDS + "|" + BETWEEN_WORDS + r"\z", "").alias("text"),
     )
     worded = split.select(
         "row",

@@ -130,3 +130,59 @@ def pack(
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
     return rows.mapInArrow(_packer(tokenizer, window, end_id.to_bytes(4, "little")), SCHEMA)
+
+
+SEQUENCES = "sequence_id long, length long, doc_ids array<long>, offsets array<long>, ids binary"
+
+
+def padded_length(length: int, window: int) -> int:
+    """Sequences are padded to `window`, but a length that is a power of two stays as it is."""
+    return length if length & (length - 1) == 0 else window
+
+
+def _sequences(pieces: Iterator[pa.RecordBatch], window: int, pad: bytes) -> Iterator[pa.RecordBatch]:
+    """Joins pieces, which come sequence by sequence and in order of their offsets."""
+    rows: list[tuple] = []
+    parts: list[bytes] = []
+
+    def close():
+        length = sum(map(len, parts)) // 4
+        parts.append(pad * (padded_length(length, window) - length))
+        rows[-1] = (rows[-1][0], length, *rows[-1][2:], b"".join(parts))
+        parts.clear()
+
+    def batch():
+        columns = zip(*rows, strict=True)
+        types = pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
+        names = ["sequence_id", "length", "doc_ids", "offsets", "ids"]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+    for found in pieces:
+        for doc, sequence, offset, ids in zip(*(found.column(c).to_pylist() for c in ("doc_id", "sequence_id", "offset", "ids")), strict=True):
+            if not parts or rows[-1][0] != sequence:
+                if parts:
+                    close()
+                if len(rows) >= 1000:
+                    yield batch()
+                    rows.clear()
+                rows.append((sequence, 0, [], []))
+            rows[-1][2].append(doc)
+            rows[-1][3].append(offset)
+            parts.append(ids)
+    if parts:
+        close()
+        yield batch()
+
+
+def training_sequences(
+    docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, pad_id: int = 0, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """(sequence_id, length, doc_ids, offsets, ids): the sequences that `pack` describes, whole.
+
+    `length` counts the tokens before padding (see `padded_length`), `doc_ids` and
+    `offsets` tell whose tokens start where.  Odd rows are treated as in `pack`.
+    """
+    ship_package(docs.sparkSession)
+    packed, pad = _packer(tokenizer, window, end_id.to_bytes(4, "little")), pad_id.to_bytes(4, "little")
+    rows = docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
+    return rows.mapInArrow(lambda source: _sequences(packed(source), window, pad), SEQUENCES)

@@ -1,3 +1,6 @@
+import random
+import re
+
 from rosterlink.llm import licenses
 
 
@@ -38,3 +41,24 @@ def test_a_notice_counts_each_word_pair_once_and_in_order(make_docs):
     texts = list(cases)
     for r in licenses.license_notices(make_docs(enumerate(texts))).collect():
         assert (r["labels"], r["score"]) == cases[texts[r["row"]["doc_id"]]], texts[r["row"]["doc_id"]]
+
+
+def test_phrases_equal_a_search_word_by_word(make_docs):
+    # Made-up texts of phrase parts between ordinary and unusual separators.
+    rng = random.Random(8)
+    parts = ["cc", "BY", "General", "public", "LICENSE", "all rights", "reserved", "\u212a", "\u0130", "é", "7"]
+    between = [" ", "\n", "-", ". ", "\u2028", "\u2029", "\u0085", "\x00", "\x7f", ""]
+    texts = ["".join(rng.choice(parts) + rng.choice(between) for _ in range(rng.choice([1, 4, 40]))) for _ in range(400)]
+    texts += ["All rights reserved." + end for end in ("\u2028", "\u2029", "\u0085", "\n", "\r\n")]
+    texts += [start + "cc by" for start in ("\u2028", "\u0085", "\n")]
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    for r in licenses.license_notices(make_docs(enumerate(texts))).collect():
+        text = texts[r["row"]["doc_id"]]
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(lower))
+        places = [
+            (i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words))
+            if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        at = [i for i, _ in places]
+        expected = len(words), len(places), min(at, default=None), max(at, default=None), sorted({label for _, label in places})
+        assert (r["n_words"], r["n_exact"], r["first_word"], r["last_word"], r["exact_labels"]) == expected, repr(text)

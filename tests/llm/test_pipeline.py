@@ -11,4 +11,4 @@ def test_stages_keep_the_columns_of_documents(spark, data_dir):
         assert 0.5 * left < docs.count() <= left
         left = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert packed.select("doc_id").distinct().count() == left
+    assert packed.selectExpr("explode(doc_ids)").distinct().count() == left

@@ -61,6 +61,21 @@ def test_pieces_hold_every_token_once(make_docs, direct, prose):
     assert packing.pack(make_docs([(1, "a")]).limit(0), default_tokenizer()).count() == 0
 
 
+def test_sequences_hold_their_pieces_and_are_padded(make_docs, prose):
+    docs = make_docs(enumerate([*ODD, prose(3000), *(prose(n) for n in range(1, 200))])).coalesce(2)
+    pieces = packing.pack(docs, default_tokenizer(), window=256).toPandas().sort_values("offset")
+    rows = packing.training_sequences(docs, default_tokenizer(), window=256, pad_id=9).collect()
+    assert len(rows) == pieces.sequence_id.nunique() > 50
+    by_sequence = dict(iter(pieces.groupby("sequence_id")))
+    for row in rows:
+        own = by_sequence[row["sequence_id"]]
+        ids = np.frombuffer(b"".join(own.ids), "<u4").tolist()
+        assert (row["length"], row["doc_ids"], row["offsets"]) == (len(ids), own.doc_id.tolist(), own.offset.tolist())
+        padding = 0 if len(ids) in (1, 2, 4, 8, 16, 32, 64, 128, 256) else 256 - len(ids)
+        assert np.frombuffer(row["ids"], "<u4").tolist() == ids + [9] * padding
+    assert [packing.padded_length(n, 2048) for n in (1, 3, 1024, 1025, 2048)] == [1, 2048, 1024, 2048, 2048]
+
+
 def test_token_files_round_trip_in_document_order(spark, make_docs, direct, prose, scratch):
     texts = {i * 7 % 101: t for i, t in enumerate([*ODD, *(prose(n) for n in range(1, 60))])}
     token_files.write_token_files(make_docs(texts.items()), f"{scratch}/tokens", default_tokenizer())
