@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -39,16 +37,23 @@ def _cut(text: str) -> list[str]:
     return parts[not parts[0] : len(parts) - (not parts[-1])] if text else []
 
 
-class Encoder:
-    """Turns texts into token ids, as bytes of little-endian unsigned 32-bit integers."""
+class Encoder(dict):
+    """Turns texts into token ids, as bytes of little-endian unsigned 32-bit integers.
+
+    As a dictionary it holds the ids of all parts of texts seen so far, and encodes
+    others when they are looked up.  None stands for parts whose borders aren't
+    borders of words.
+    """
 
     def __init__(self, path: str, most_words: int = 800_000):
         """`most_words`: beyond so many encoded words the collection starts afresh."""
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._bpe = self._tokenizer.model.tokenize
         self._characters = _byte_characters()
+        self._blank = chr(self._characters[ord(" ")])
+        self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._most = most_words
-        self._known: dict[str, bytes | None] = {}
         self._gaps: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -61,37 +66,30 @@ class Encoder:
         return self._gaps[text]
 
     def _word(self, word: str) -> bytes:
-        if not (ids := self._known.get(word)):
-            found = self._bpe(word.encode().decode("latin-1").translate(self._characters))
-            ids = self._known[word] = array("I", [t.id for t in found]).tobytes()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self._characters)
+        elif word[0] == " ":
+            word = self._blank + word[1:]
+        return b"".join([self._bytes[token.id] for token in self._bpe(word)])
+
+    def __missing__(self, part: str) -> bytes | None:
+        word = part.rstrip(_PUNCTUATION)
+        letters = word[1:] if word[:1] == " " else word
+        # Latin, Greek and Cyrillic letters: surely one word.
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0530"):
+            ids = self._word(word) if word == part else self[word] + self._gap(part[len(word) :])
+        elif part == "\n":
+            ids = self._gap(part)
+        elif (bare := part.removeprefix(" ")) and bare == bare.strip() and not _RUN.search(bare):
+            ids = self._whole(part)
+        else:
+            ids = None
+        self[part] = ids
         return ids
 
-    def _learn(self, parts: set[str]) -> None:
-        """Encodes new parts; None for those whose borders aren't borders of words."""
-        mixed = []
-        for part in parts:
-            word = part.rstrip(_PUNCTUATION)
-            letters = word[1:] if word[:1] == " " else word
-            # Latin, Greek and Cyrillic letters: surely one word.
-            if letters.isalpha() and max(letters) < "\u0530":
-                ids = self._word(word)
-                self._known[part] = ids if part == word else ids + self._gap(part[len(word) :])
-            elif part == "\n":
-                self._known[part] = self._gap(part)
-            elif (bare := part.removeprefix(" ")) and bare == bare.strip() and not _RUN.search(bare):
-                mixed.append(part)
-            else:
-                self._known[part] = None
-        if mixed:
-            found = self._tokenizer.encode(mixed, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            owners = np.array(found.word_ids, np.int64)
-            cuts = (4 * np.searchsorted(owners, np.arange(len(mixed) + 1))).tolist()
-            self._known.update(zip(mixed, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
-
     def _joined(self, parts: list[str]) -> bytes | None:
         try:
-            return b"".join(map(self._known.__getitem__, parts))
+            return b"".join(map(self.__getitem__, parts))
         except TypeError:  # a part without safe borders
             return None
 
@@ -101,9 +99,7 @@ class Encoder:
         out, blank = [], ""
         for i, piece in enumerate(pieces):
             if i % 2 == 0:
-                parts = _cut(blank + piece)
-                self._learn(set(parts).difference(self._known))
-                ids = self._joined(parts)
+                ids = self._joined(_cut(blank + piece))
                 out.append(self._whole(blank + piece) if ids is None else ids)
             elif i == len(pieces) - 2 and not pieces[-1]:
                 out.append(self._gap(piece))
@@ -117,16 +113,15 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for None or an empty text."""
-        if len(self._known) > self._most:
-            self._known.clear()
-        cut = [_cut(text or "") for text in texts]
-        self._learn(set(chain.from_iterable(cut)).difference(self._known))
+        if len(self) > self._most:
+            self.clear()
         encoded = []
-        for text, parts in zip(texts, cut, strict=True):
-            ids = None if text and "\0" in text else self._joined(parts)
-            if ids is None:
-                ids = self._whole(text) if "\0" in text else self._around_runs(text)
-            encoded.append(ids)
+        for text in texts:
+            if text and "\0" in text:
+                encoded.append(self._whole(text))
+            else:
+                ids = self._joined(_cut(text or ""))
+                encoded.append(self._around_runs(text) if ids is None else ids)
         return encoded
 
 
