@@ -36,8 +36,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts and pack them into training sequences."""
-    return packing.pack(docs, default_tokenizer())
+    """Encode the texts and pack them into padded training sequences."""
+    return packing.training_sequences(docs, default_tokenizer())
 
 
 STAGES = [
