@@ -50,35 +50,40 @@ def null_token(text: str | None) -> str | None:
 # --- CSV ---------------------------------------------------------------------
 
 
-def csv_cells(content: bytes):
-    """Yield (row_no, col_no, header, value) for every field of every data record.
+def csv_records(text: str):
+    """Yield the fields of every record; blank lines are skipped.
 
-    UTF-8 with an optional byte-order mark; LF or CRLF records; quoted fields
-    may hold commas, line breaks and doubled quotes.  A lone CR is part of its
-    field, and fields may have any length.  Records shorter than the header
-    yield NULL for the missing trailing fields; blank lines are skipped.
+    LF or CRLF records; quoted fields may hold commas, line breaks and doubled
+    quotes.  A lone CR is part of its field, and fields may have any length.
     """
     csv.field_size_limit(sys.maxsize)
-    text = content.decode("utf-8-sig")
     # The parser would end a record at a lone CR, so a character that the text doesn't use stands for it.
     lone_cr = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
     text = re.sub(r"\r(?!\n)", lone_cr, text)
-    reader = csv.reader(io.StringIO(text, newline=""), strict=True)
-    header = None
-    row_no = 0
-    for record in reader:
-        if not record:
-            continue
-        record = [field.replace(lone_cr, "\r") for field in record]
-        if header is None:
-            header = record
-            continue
-        row_no += 1
-        width = max(len(header), len(record))
-        for i in range(width):
-            value = null_token(record[i]) if i < len(record) else None
-            name = header[i] if i < len(header) else None
-            yield row_no, i + 1, name, value
+    for record in csv.reader(io.StringIO(text, newline=""), strict=True):
+        if record:
+            yield [field.replace(lone_cr, "\r") for field in record]
+
+
+def record_cells(header: list[str], row_no: int, record: list[str]):
+    """Yield (row_no, col_no, header, value) for a data record.
+
+    Records shorter than the header yield NULL for the missing trailing fields.
+    """
+    for i in range(max(len(header), len(record))):
+        value = null_token(record[i]) if i < len(record) else None
+        yield row_no, i + 1, header[i] if i < len(header) else None, value
+
+
+def csv_cells(content: bytes):
+    """Yield (row_no, col_no, header, value) for every field of every data record.
+
+    UTF-8 with an optional byte-order mark; the first record is the header.
+    """
+    records = csv_records(content.decode("utf-8-sig"))
+    header = next(records, [])
+    for row_no, record in enumerate(records, 1):
+        yield from record_cells(header, row_no, record)
 
 
 # --- XLSX --------------------------------------------------------------------
