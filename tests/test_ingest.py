@@ -60,6 +60,17 @@ def test_runs_attempt_what_changed(spark, scratch, history, expected):
     assert spark.table(f"{database}.table_a").count() == 3
 
 
+def test_files_of_one_name_are_not_mixed(spark, scratch):
+    routes = spark.createDataFrame(ROUTES, "priority int, pattern string, table_name string")
+    versions = [("Feed B.csv", T0, b"id,v\n1,old\n2,old\n"), ("Feed B.csv", T0 + dt.timedelta(days=1), b"id,v\n1,new\n")]
+    landed = spark.createDataFrame(versions, "file_name string, modified timestamp, content binary")
+    out = bronze.ingest_bronze(
+        spark, landed, routes, f"{scratch}/log", f"{scratch}/bronze", T0 + dt.timedelta(days=2), database="bronze_names"
+    )
+    assert [r["row_count"] for r in out.collect()] == [1]
+    assert [r["v"] for r in spark.table("bronze_names.table_b").collect()] == ["new"]
+
+
 def test_no_log_written_when_nothing_changes(spark, scratch):
     routes = spark.createDataFrame(ROUTES, "priority int, pattern string, table_name string")
     landed = _landed(spark, {"other.csv": (T0, b"a\n1\n")})

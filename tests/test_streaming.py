@@ -59,6 +59,23 @@ def test_files_land_alike_in_one_batch_or_many(spark, scratch):
     assert set(held[0]) == {("people", "roster 2.csv", day(2), 2), ("cards", "cards 4.csv", day(4), 2)}
 
 
+def test_a_name_that_lands_again_replaces_its_rows(spark, scratch):
+    routes = spark.createDataFrame([(1, "roster", "people")], "priority int, pattern string, table_name string")
+    # Made-up exports of one name: the newer one is shorter.
+    files = [
+        ("a/roster.csv", "roster.csv", dt.datetime(2026, 1, 1), b"ID,n\nx1,a\nx2,b\nx3,c\n"),
+        ("b/roster.csv", "roster.csv", dt.datetime(2026, 1, 2), b"ID,n\nx9,d\n"),
+    ]
+    schema = "path string, file_name string, modified timestamp, content binary"
+    for name, max_files in (("again_one", None), ("again_many", 1)):
+        feed, root = f"{scratch}/{name}", f"{scratch}/{name}-out"
+        for f in files:
+            spark.createDataFrame([f], schema).coalesce(1).write.mode("append").parquet(f"{feed}/landed_files.parquet")
+        held = streaming.ingest_landed_stream(spark, feed, routes, root, f"{root}/checkpoint", database=name, max_files=max_files)
+        assert [tuple(r) for r in held.collect()] == [("people", "roster.csv", dt.datetime(2026, 1, 2), 1)]
+        assert [tuple(r) for r in spark.table(f"{name}.people").collect()] == [("x9", "d")]
+
+
 def test_accounts_absent_from_an_export_stay(spark, data_dir, scratch):
     rows = spark.read.parquet(str(data_dir / "sf0.001" / "directory_accounts.parquet"))
     first, second = rows.where("hash(samaccountname) % 2 = 0"), rows.where("hash(samaccountname) % 3 = 0")
