@@ -24,7 +24,7 @@ def set_places(places: DataFrame, column: str, bits: int) -> np.ndarray:
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
     out = np.zeros((1 << bits) // 8, np.uint8)
-    for part in parts.toLocalIterator():
+    for part in parts.collect():  # as bounded as the bitmap
         at = (part["bucket"] - 1) * BUCKET // 8
         out[at : at + BUCKET // 8] = np.frombuffer(part["bits"], np.uint8)
     return out

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rosterlink.llm.bitmaps import LEAST_BITS, MOST_BITS, passes, set_places
-from rosterlink.llm.tables import stored
+from rosterlink.llm.tables import short_lived_shuffles, stored
 from rosterlink.llm.words import gram_hashes, word_hashes
 from rosterlink.session import ship_package
 
@@ -246,7 +246,8 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int =
     one is left out.  Ties go to the more frequent, then to the first phrase in byte
     order.  Texts and languages are read as in `frequent_phrases`.
     """
-    known = stored(frequent_phrases(docs, least, longest), "frequent_phrases")
+    with short_lived_shuffles(docs.sparkSession):
+        known = stored(frequent_phrases(docs, least, longest), "frequent_phrases")
     phrases = known.where("size > 1").withColumn("words", F.split("phrase", " "))
     parts = known.where("size > 0").select("lang", F.col("phrase").alias("part"), "n")
     cuts = phrases.select(
