@@ -184,18 +184,17 @@ def _candidates(texts: DataFrame, least: int, longest: int, shards: int) -> np.n
     hashed = stored(
         texts.mapInArrow(_words_hashed, "words long, hashes array<long>")
         .withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int")),
-        "shards", by="shard",
+        "shards", by="shard", compression="zstd",  # words repeat, but not next to each other
     )
     words = hashed.agg(F.sum("words")).first()[0] or 0
     bits = min(MOST_BITS, max(LEAST_BITS, (2 * words).bit_length()))
     share = min(-(-least // shards), MOST_COUNTED)
-    # reached[t]: what had reached its share before scan t.
     none = np.zeros((1 << bits) // 8, np.uint8)
-    reached = [none]
+    # What had reached its share before this scan, and before each of the last full cycle.
+    reached, cycle, t = none, [none] * shards, 0
     # Phrases of the longest size bring in no others, so they are left to the last count.
-    while (t := len(reached) - 1) < shards or t < shards * (longest - 1) and (reached[t] != reached[t - shards]).any():
-        before = reached[t - shards] if t >= shards else none
-        scan = _scan(longest - 1, t < shards, _packed(reached[t]), _packed(before), share)
+    while t < shards or t < shards * (longest - 1) and (reached != cycle[0]).any():
+        scan = _scan(longest - 1, t < shards, _packed(reached), _packed(cycle[0]), share)
         counts = (
             hashed.where(F.col("shard") == t % shards).select("hashes")
             .mapInArrow(scan, "range long, counts array<int>").repartition("range")
@@ -204,8 +203,9 @@ def _candidates(texts: DataFrame, least: int, longest: int, shards: int) -> np.n
             .agg(F.sum(F.shiftright("count", RANGE_BITS)).alias("n")).where(F.col("n") >= share)
         )
         places = counts.select((F.col("range") * (1 << RANGE_BITS) + F.col("at")).alias("place"))
-        reached.append(reached[t] | set_places(places, "place", bits))
-    return reached[-1]
+        cycle = [*cycle[1:], reached]
+        reached, t = reached | set_places(places, "place", bits), t + 1
+    return reached
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = SHARDS) -> DataFrame:

@@ -18,14 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, by: str | None = None, compression: str = "snappy") -> DataFrame:
     """`df` written once to the shared work folder and read back, in a folder for each value of `by`.
 
     Later steps neither repeat its work nor depend on the executors that did
     it, and Spark knows the exact size of what it reads when it plans joins.
     """
     path = f"{work_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path, partitionBy=by)
+    df.write.parquet(path, partitionBy=by, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
