@@ -1,10 +1,15 @@
 """Conversations as training windows of a bounded number of tokens.
 
 Prefix sums of the turns' tokens cut a conversation into spans of whole turns.
-Each window opens with the conversation's system turn and repeats a limited
-part of the span before it, so that replies keep their context.  Only the
-assistant turns of the window's own span are under the loss mask; repeated ones
-aren't, so every reply is learned once.
+A span takes the turns that start within STRIDE_TOKENS.  Only its last turn can
+reach further; where that takes the span over SPAN_TOKENS, this turn becomes a span
+of its own.  So a span exceeds its budget only if it is a single longer turn.
+
+Each window opens with the conversation's system turn and repeats the end of the
+span before its own, so that replies keep their context.  Both together take at most
+HISTORY_TOKENS, unless the system turn alone is longer.  Only the assistant turns of
+the window's own span are under the loss mask; repeated ones aren't, so every reply
+is learned once.
 
 A turn is written as <|turn|>role<|text|>text<|end|>.  Inside roles and texts
 whatever could be a control string, of this or of other common templates, gets a
@@ -22,7 +27,10 @@ _CONTROL = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 # Tokens of a window's own span, and of the turns repeated before it.
 SPAN_TOKENS = 1536
 HISTORY_TOKENS = 384
-CHARS_PER_TOKEN = 4
+STRIDE_TOKENS = SPAN_TOKENS - 384
+# Tokens are estimated from the UTF-8 bytes of a text, plus the marks around it.
+BYTES_PER_TOKEN = 4
+MARK_TOKENS = 4
 
 
 def escaped(text: Column) -> Column:
@@ -42,7 +50,7 @@ def windows(
     repeat earlier ones.  `loss` lists the (start, end) of the texts to learn, in
     characters of `text`.  Turns of equal number are ordered by role and text, so
     repeated rows follow each other; NULL numbers come first.  A NULL role or text
-    is an empty one.  A turn longer than a span has a window of its own span.
+    is an empty one.  An empty table gives no windows.
     """
     rows = turns.select(
         F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"),
@@ -51,22 +59,26 @@ def windows(
     )
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    tokens = F.ceil(F.octet_length("body") / CHARS_PER_TOKEN) + 4
-    placed = rows.select(
-        "*", F.row_number().over(order).alias("at"), F.coalesce(F.sum(tokens).over(before), F.lit(0)).alias("sum")
+    placed = rows.select("*", (F.ceil(F.octet_length("body") / BYTES_PER_TOKEN) + MARK_TOKENS).alias("tokens")).select(
+        "*", F.row_number().over(order).alias("at"), F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("sum"),
     ).select(
-        "conv_id", "at", "role", "body", "sum", F.floor(F.col("sum") / SPAN_TOKENS).alias("window"),
+        "*", F.floor(F.col("sum") / STRIDE_TOKENS).alias("stride"),
         ((F.col("at") == 1) & (F.col("role") == "system")).alias("system"),
     )
-    # The span after a turn's own: where it starts, and whether this turn stands right before it.
+    in_stride = Window.partitionBy("conv_id", "stride")
+    # A first turn stays where it is: it is a span of its own if no other turn fits beside it.
+    breaks_out = (
+        (F.max("at").over(in_stride) == F.col("at")) & (F.min("at").over(in_stride) < F.col("at"))
+        & (F.sum("tokens").over(in_stride) > SPAN_TOKENS)
+    )
+    placed = placed.withColumn("window", 2 * F.col("stride") + breaks_out.cast("long"))
+    # Where the span after a turn's own starts, and what the system turn leaves for repeats.
     by_span = Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, Window.unboundedFollowing)
     placed = placed.select(
-        "*", F.min("window").over(by_span).alias("next_window"),
-        F.min("sum").over(by_span).alias("next_sum"), F.min("at").over(by_span).alias("next_at"),
-    )
-    history = ~F.col("system") & (
-        (F.col("next_sum") - F.col("sum") <= HISTORY_TOKENS) | (F.col("next_at") == F.col("at") + 1)
+        "*", F.min("window").over(by_span).alias("next_window"), F.min("sum").over(by_span).alias("next_sum"),
+        F.coalesce(F.max(F.when(F.col("system"), F.col("tokens"))).over(order), F.lit(0)).alias("system_tokens"),
     )
+    history = ~F.col("system") & (F.col("next_sum") - F.col("sum") + F.col("system_tokens") <= HISTORY_TOKENS)
     own_and_next = placed.select(
         "conv_id", "at", "role", "body",
         F.explode(F.array_compact(F.array(

@@ -1,4 +1,5 @@
 import random
+import re
 
 from rosterlink.llm import chat
 
@@ -28,10 +29,39 @@ def test_conversations_come_back_from_their_windows(spark):
     }
     for row in windows.where("window > 0").collect():
         system = row["conv_id"] % 2
-        assert row["n_repeated"] >= 1 + system
+        assert row["n_repeated"] >= system
         assert row["text"].startswith("<|turn|>system<|text|>be kind<|end|>") == bool(system)
 
 
+def test_windows_keep_their_budgets(spark):
+    # Made-up turns: short ones, some that nearly fill a window, and some far longer.
+    rng = random.Random(5)
+    rows = []
+    for conv in range(80):
+        first = [("system", "s" * rng.choice([5, 400, 4000]))] if conv % 2 else []
+        sizes = rng.choices([0, 40, 300, 1500, 3000, 5800, 6200, 40_000], weights=[2, 9, 9, 4, 2, 1, 1, 1], k=rng.choice([1, 3, 60]))
+        turns = first + [(("user", "assistant")[i % 2], "t" * size) for i, size in enumerate(sizes)]
+        rows += [(conv, n, role, text, "") for n, (role, text) in enumerate(turns)]
+    tokens = lambda text: -(-len(text) // chat.BYTES_PER_TOKEN) + chat.MARK_TOKENS
+    before, filled = {}, []
+    for row in chat.windows(spark.createDataFrame(rows, TURNS)).orderBy("conv_id", "window").collect():
+        turns = re.findall(r"<\|turn\|>(\w+)<\|text\|>(\w*)<\|end\|>", row["text"])
+        repeated, own = turns[: row["n_repeated"]], turns[row["n_repeated"] :]
+        assert sum(tokens(text) for _, text in own) <= chat.SPAN_TOKENS or len(own) == 1
+        system = [t for t in repeated if t[0] == "system"]
+        expected, left = [], chat.HISTORY_TOKENS - sum(tokens(text) for _, text in system)
+        for turn in reversed(before.get(row["conv_id"], [])):
+            left -= tokens(turn[1])
+            if left < 0 or turn[0] == "system":
+                break
+            expected.insert(0, turn)
+        assert repeated == system + expected
+        assert len(system) == (row["conv_id"] % 2 if row["conv_id"] in before else 0)
+        before[row["conv_id"]] = own
+        filled.append(len(own))
+    assert max(filled) > 5
+
+
 def test_nulls_repeats_and_no_turns(spark):
     rows = [(1, None, None, None, ""), (1, 0, "assistant", "b", ""), (1, 0, "assistant", "b", ""), (None, 0, "user", "q", "")]
     turns = spark.createDataFrame(rows, TURNS)
