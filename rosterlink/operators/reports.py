@@ -18,7 +18,6 @@ from rosterlink.functions import rules
 from rosterlink.functions.keys import key_class, key_text, normalize_key
 from rosterlink.operators import reconcile
 from rosterlink.operators.cleanse import feed_area
-from rosterlink.operators.skew import skew_safe_left_join
 
 
 def utc_date(ts: Column) -> Column:
@@ -190,18 +189,20 @@ def _distinct_keys(df: DataFrame, name: str) -> DataFrame:
 def mission_area_match_rates(
     silver_credentials: DataFrame, silver_roster: DataFrame, directory: DataFrame
 ) -> DataFrame:
-    creds = reconcile.keyed_credentials(silver_credentials).select("mission_area", "emplid")
+    # Counted first, so that neither a frequent id nor rows without one weigh on the joins.
+    creds = reconcile.keyed_credentials(silver_credentials).groupBy("mission_area", "emplid").agg(F.count("*").alias("n"))
     roster_keys = _distinct_keys(silver_roster.withColumn("emplid", normalize_key(F.col("ID"))), "r_emplid")
     dir_keys = _distinct_keys(reconcile.valid_directory_keys(directory), "d_emplid")
-    flagged = skew_safe_left_join(
-        skew_safe_left_join(creds, roster_keys, "emplid", "r_emplid"), dir_keys, "emplid", "d_emplid"
+    flagged = creds.join(roster_keys, F.col("emplid") == F.col("r_emplid"), "left").join(
+        dir_keys, F.col("emplid") == F.col("d_emplid"), "left"
     )
+    total_where = lambda found: F.coalesce(F.sum(F.when(found, F.col("n"))), F.lit(0))
     return (
         flagged.groupBy("mission_area")
         .agg(
-            F.count(F.lit(1)).alias("credentials"),
-            F.count("r_emplid").alias("on_roster"),
-            F.count("d_emplid").alias("with_account"),
+            F.sum("n").alias("credentials"),
+            total_where(F.col("r_emplid").isNotNull()).alias("on_roster"),
+            total_where(F.col("d_emplid").isNotNull()).alias("with_account"),
         )
         .withColumns(
             {
