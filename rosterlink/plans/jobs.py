@@ -208,6 +208,13 @@ def access_without_contract(spark, folder):
     return reports.access_without_contract(directory(spark, folder), silver_roster(spark, folder), REPORT_DATE)
 
 
+def logons_outside_contract(spark, folder):
+    """Directory logons on days that none of the person's contracts covered."""
+    from rosterlink.operators import coverage
+
+    return coverage.logons_outside_contract(directory(spark, folder), silver_roster(spark, folder))
+
+
 def upn_mismatch(spark, folder):
     return reports.upn_mismatch(silver_credentials(spark, folder), directory(spark, folder))
 

@@ -183,6 +183,20 @@ SELECT d.emplid, d.samaccountname, d.description, d.lastlogon
 FROM dir_keyed d JOIN inactive_people p ON d.emplid = p.emplid
 WHERE d.AD_Account_Status = 'Active'"""
 
+LOGONS_OUTSIDE_CONTRACT_SQL = f"""
+WITH {SILVER_ROSTER_CTE}, {DIRECTORY_CTE},
+contracts AS (SELECT emplid, Begin_Date, expire_on FROM roster_keyed WHERE emplid IS NOT NULL),
+covering AS (SELECT * FROM contracts WHERE expire_on >= coalesce(Begin_Date, expire_on)),
+logons AS (
+  SELECT DISTINCT emplid, samaccountname, lastlogon, CAST(lastlogon AT TIME ZONE 'UTC' AS DATE) AS day FROM dir_keyed
+  WHERE emplid IN (SELECT emplid FROM contracts) AND CAST(lastlogon AT TIME ZONE 'UTC' AS DATE) <> DATE '1601-01-01'
+)
+SELECT emplid, samaccountname, lastlogon,
+       max(expire_on) FILTER (expire_on < day) AS covered_until, min(Begin_Date) FILTER (Begin_Date > day) AS covered_from
+FROM logons LEFT JOIN covering USING (emplid)
+GROUP BY emplid, samaccountname, lastlogon, day
+HAVING NOT coalesce(bool_or(day <= expire_on AND (Begin_Date IS NULL OR day >= Begin_Date)), false)"""
+
 MISSION_AREA_MATCH_RATES_SQL = f"""WITH {SILVER_ROSTER_CTE},{SILVER_CREDENTIALS_CTE},{DIRECTORY_CTE},
 flags AS (
   SELECT c.mission_area,
@@ -321,6 +335,7 @@ REFERENCE_SQL = {
     "multi_area_credentials": MULTI_AREA_CREDENTIALS_SQL,
     "orphan_credentials": ORPHAN_CREDENTIALS_SQL,
     "orphan_directory_accounts": ORPHAN_DIRECTORY_ACCOUNTS_SQL,
+    "logons_outside_contract": LOGONS_OUTSIDE_CONTRACT_SQL,
     "access_without_contract": ACCESS_WITHOUT_CONTRACT_SQL,
     "mission_area_match_rates": MISSION_AREA_MATCH_RATES_SQL,
     "upn_mismatch": UPN_MISMATCH_SQL,
