@@ -6,7 +6,8 @@ phrase votes for the diagonal p - q, which is where the phrase would start.  A
 short phrase must win all votes of a diagonal.  For longer notices neighbouring
 diagonals are merged, since an added or missing word shifts the rest.  The place
 is then compared with the notice: the share of its word pairs that stand there in
-the notice's order decides.
+the notice's order decides.  A whole license text is a notice of many passages, each
+of which is searched for itself; together they decide.
 
 Texts are reduced to word pairs inside their own rows, and a bitmap of the few
 phrase pairs lets only promising ones out; the join then decides.
@@ -14,6 +15,8 @@ phrase pairs lets only promising ones out; the join then decides.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +46,8 @@ NOTICES = {
 # Share of a notice's word pairs that must be found, and how far its diagonals may drift.
 LEAST_SHARE = 0.7
 DRIFT = 3
+# Words of a passage, the most that are compared in order at once.
+PASSAGE_WORDS = 40
 BITMAP_WORDS = 1024  # of 64 bits each
 
 
@@ -55,14 +60,34 @@ def _pairs(words: str) -> Column:
     ).otherwise(F.array().cast("array<long>"))
 
 
-def _templates(spark) -> DataFrame:
-    """(template, label, exact, votes, pair, position): one row per word pair of a phrase."""
-    known = [(phrase, label, True) for phrase, label in PHRASES.items()]
-    known += [(notice, label, False) for label, notices in NOTICES.items() for notice in notices]
-    rows = [(i, label, exact, phrase.split()) for i, (phrase, label, exact) in enumerate(known)]
-    templates = spark.createDataFrame(rows, "template int, label string, exact boolean, words array<string>")
+def _passages(notice: str) -> list[list[str]]:
+    """The words of a notice in passages, each with two words at least if the notice has as many."""
+    lower = notice.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+    words = [w for w in re.split(BETWEEN_WORDS, lower) if w]
+    # Passages share a word, so that no pair of neighbours is lost between them.
+    return [words[i : i + PASSAGE_WORDS] for i in range(0, max(len(words) - 1, 1), PASSAGE_WORDS - 1)]
+
+
+def _templates(spark, phrases: Mapping[str, str], notices: Mapping[str, Sequence[str]]) -> DataFrame:
+    """(template, notice, label, exact, votes, size, pair, position): one row per word pair of a passage.
+
+    `votes` counts the pairs of the passage, `size` those of the whole notice.
+    """
+    known = [(label, True, [phrase.split()]) for phrase, label in phrases.items()]
+    known += [(label, False, _passages(notice)) for label, texts in notices.items() for notice in texts]
+    rows = [
+        (number, label, exact, sum(len(p) - 1 for p in passages), words)
+        for number, (label, exact, passages) in enumerate(known) for words in passages
+    ]
+    if any(size < 1 for _, _, _, size, _ in rows):
+        raise ValueError("phrases and notices need two words at least")
+    templates = spark.createDataFrame(
+        [(i, *row) for i, row in enumerate(rows)],
+        "template int, notice int, label string, exact boolean, size int, words array<string>",
+    )
     return templates.select(
-        "template", "label", "exact", (F.size("words") - 1).alias("votes"), F.posexplode(_pairs("words")).alias("position", "pair")
+        "template", "notice", "label", "exact", (F.size("words") - 1).alias("votes"), "size",
+        F.posexplode(_pairs("words")).alias("position", "pair"),
     )
 
 
@@ -80,18 +105,23 @@ def _in_order(votes: Column, size: Column) -> Column:
     return F.when(F.size(votes) == 1, F.lit(1)).otherwise(F.array_max(best))
 
 
-def license_notices(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def license_notices(
+    docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
+    phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, Sequence[str]] = NOTICES,
+) -> DataFrame:
     """(row, n_words, n_exact, first_word, last_word, exact_labels, labels, score) per row of `docs`.
 
-    `row` holds the columns of `docs` that `keep` names.  n_exact counts the places of PHRASES,
+    `row` holds the columns of `docs` that `keep` names.  `phrases` maps lower-case words to
+    labels, `notices` labels to sentences or whole license texts; their word pairs are
+    broadcast, so pass texts of a few MB at most.  n_exact counts the places of phrases,
     first_word and last_word are the smallest and largest of them (words count
     from 0; NULL without any).  The label lists are distinct and sorted;
-    `labels` has those of NOTICES, too.  `score` is the largest share of a
-    phrase's word pairs found in its order, 0 without any.  NULL and empty
+    `labels` has those of notices, too.  `score` is the largest share of a phrase's or
+    notice's word pairs found in order, 0 without any.  NULL and empty
     texts have no words.  Repeated rows give repeated rows, an empty table none.
     """
-    templates = _templates(docs.sparkSession)
-    # Bounded by the phrases above: a few dozen hashes.
+    templates = _templates(docs.sparkSession, phrases, notices)
+    # Bounded by the phrases and notices: a few dozen hashes unless the caller brings more.
     bits = [0] * BITMAP_WORDS
     for (pair,) in templates.select("pair").distinct().collect():
         place = pair % (64 * BITMAP_WORDS)
@@ -130,12 +160,15 @@ def license_notices(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     exact = votes.where("exact").groupBy("id", "template", "label", "exact", "votes", "diagonal").agg(
         F.count("*").alias("won")
     ).select("id", "label", "exact", "diagonal", (F.col("won") / F.col("votes")).alias("share"))
-    # Votes on this and the next few diagonals: a few for each pair of the notice at most.
+    # Votes on this and the next few diagonals: a few for each pair of the passage at most.
     merged = Window.partitionBy("id", "template").orderBy("diagonal").rangeBetween(Window.currentRow, DRIFT)
-    loose = votes.where("not exact").select(
-        "id", "label", "exact", "diagonal", "votes",
+    passages = votes.where("not exact").select(
+        "id", "notice", "template", "label", "exact", "votes", "size",
         F.collect_list(F.struct("at", (-F.col("position")).alias("back"))).over(merged).alias("near"),
-    ).select("id", "label", "exact", "diagonal", (_in_order(F.col("near"), F.col("votes")) / F.col("votes")).alias("share"))
+    ).groupBy("id", "notice", "template", "label", "exact", "size").agg(F.max(_in_order(F.col("near"), F.col("votes"))).alias("won"))
+    loose = passages.groupBy("id", "notice", "label", "exact", "size").agg(F.sum("won").alias("won")).select(
+        "id", "label", "exact", F.lit(None).cast("long").alias("diagonal"), (F.col("won") / F.col("size")).alias("share")
+    )
     whole = F.col("exact") & (F.col("share") == 1)
     found = exact.unionByName(loose).groupBy("id").agg(
         F.count_if(whole).alias("n_exact"),

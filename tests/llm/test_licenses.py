@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from rosterlink.llm import licenses
 
 
@@ -62,3 +64,26 @@ def test_phrases_equal_a_search_word_by_word(make_docs):
         at = [i for i, _ in places]
         expected = len(words), len(places), min(at, default=None), max(at, default=None), sorted({label for _, label in places})
         assert (r["n_words"], r["n_exact"], r["first_word"], r["last_word"], r["exact_labels"]) == expected, repr(text)
+
+
+def test_whole_license_texts_are_found_despite_small_changes(make_docs):
+    # A made-up license of 300 different words, so that its passages can't be mixed up.
+    words = [f"term{i}" for i in range(300)]
+    license_text = ", ".join(words).upper()
+    changed = [w for i, w in enumerate(words) if i % 50]
+    texts = {
+        "Copyright 2026.\n" + "\n".join(words): (["own"], 1.0),
+        " ".join(["intro"] * 500 + changed[:150] + ["added"] * 30 + changed[150:]): (["own"], None),
+        " ".join(words[:150]): ([], 149 / 299),
+        " ".join(reversed(words)): ([], None),
+        "licensed under the apache license version 2 0": ([], 0.0),
+        "as is": (["short"], 1.0),
+    }
+    docs = make_docs(enumerate(texts))
+    found = licenses.license_notices(docs, phrases={"all rights": "all"}, notices={"own": [license_text], "short": ["As is!"]})
+    for r in found.collect():
+        labels, score = list(texts.values())[r["row"]["doc_id"]]
+        assert r["labels"] == labels, r
+        assert score is None or abs(r["score"] - score) < 1e-9, r
+    with pytest.raises(ValueError, match="two words"):
+        licenses.license_notices(docs, notices={"none": ["word"]})
