@@ -4,16 +4,15 @@
    names meet if they have a pair of letter groups in common, one from the last
    and one from the first name, that is among the rarest of the person's name.
    So typing errors and swapped names do no harm, and few names meet by chance.
-2. How alike the parts of two names are makes a pattern.  Expectation maximisation
-   learns from the patterns' frequencies alone how likely each is for names of one
-   person and of two.
+2. How alike the parts of two names are makes a pattern.  How often each occurs,
+   compared with how often chance alone would make it, tells how likely such names
+   are one person's.  So it holds for any number of people.
 3. People that could own the same account, and accounts that could belong to one
    person, share the probability.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +22,11 @@ from rosterlink.session import cut_lineage
 
 # So many of a name's rarest pairs of letter groups lead to accounts.
 RAREST = 8
-# Parts of names are different (0), differ by a typing error (1), or are equal (2).
-LEVELS = 3
+# Parts of names are different (0), alike (1), differ by one typing error (2), or are equal (3).
+LEVELS = 4
 LEAST_PROBABILITY = 0.5
+# Names on each side from which the frequencies by chance are learned.
+RANDOM_NAMES = 2000
 
 
 def _folded(name: str | Column) -> Column:
@@ -47,56 +48,48 @@ def _letter_groups(name: str) -> Column:
 
 
 def _keys(names: DataFrame) -> DataFrame:
-    """(last, first, key): a hash for each pair of a letter group of the last and one of the first name."""
+    """(last, first, key): a hash for each pair of a letter group of the last and one of the first name.
+
+    A name has dozens of keys, which Spark's size estimate leaves out.  So joins of
+    keys are merge joins, or names that look small would be broadcast with all of them.
+    """
     pairs = F.flatten(F.transform(_letter_groups("last"), lambda a: F.transform(
         _letter_groups("first"), lambda b: F.xxhash64(F.least(a, b), F.greatest(a, b))
     )))
-    return names.select("last", "first", F.explode(F.array_distinct(pairs)).alias("key"))
+    return names.select("last", "first", F.explode(F.array_distinct(pairs)).alias("key")).hint("merge")
 
 
 def _level(a: str, b: str) -> Column:
     edits = F.levenshtein(F.col(a), F.col(b))
     few = (edits <= 2) & (3 * edits <= F.greatest(F.length(a), F.length(b)))
     changed_places = (edits == 2) & (_sorted_letters(a) == _sorted_letters(b))
-    return F.when(edits == 0, 2).when(few | changed_places, 1).otherwise(0)
+    return F.when(edits == 0, 3).when((few & (edits == 1)) | changed_places, 2).when(few, 1).otherwise(0)
 
 
-def learn_patterns(counts: dict[tuple[int, int], int], rounds: int = 200) -> dict[tuple[int, int], float]:
-    """The probability that two names are one person's, for each pattern of (last, first).
+def learn_patterns(
+    met: dict[tuple[int, int], int], at_random: list[dict[tuple[int, int], int]], pairs: int
+) -> dict[tuple[int, int], float]:
+    """The probability that two names are one person's, for each pattern of (last, first) in `met`.
 
-    Two kinds of pairs are assumed, within which both parts vary independently.
+    It is the share of the names that met beyond what chance makes of all `pairs`.
+    Names of two people are alike in both parts as often as the parts are alike by
+    themselves, which the patterns `at_random` tell, for names as written and for
+    swapped ones.  A single part proves nothing.
     """
-    if not counts:
-        return {}
-    patterns = np.array(list(counts))
-    weight = np.array(list(counts.values()), float)
-    share = 0.1
-    # Starting points: one person's names are mostly equal, other names mostly different.
-    same = [np.array([0.05, 0.15, 0.8])] * 2
-    other = [np.array([0.9, 0.07, 0.03])] * 2
-    for _ in range(rounds):
-        for_same = share * same[0][patterns[:, 0]] * same[1][patterns[:, 1]]
-        for_other = (1 - share) * other[0][patterns[:, 0]] * other[1][patterns[:, 1]]
-        chance = for_same / (for_same + for_other)
-        share = (weight * chance).sum() / weight.sum()
-        for table, part in ((same, weight * chance), (other, weight * (1 - chance))):
-            for i in range(2):
-                # A little is added, so that no level becomes impossible.
-                seen = np.bincount(patterns[:, i], part, LEVELS) + 0.01
-                table[i] = seen / seen.sum()
-    return dict(zip(map(tuple, patterns.tolist()), chance.tolist(), strict=True))
+    def by_chance(last, first, counts):
+        # A little is added, so that no pattern becomes impossible.
+        seen = lambda *pattern: counts.get(pattern, 0) + 0.01
+        return pairs * seen(last, 0) * seen(0, first) / seen(0, 0) / (sum(counts.values()) + 0.01 * LEVELS**2)
 
+    return {
+        (last, first): max(0.0, 1 - sum(by_chance(last, first, c) for c in at_random) / count) if last and first else 0.0
+        for (last, first), count in met.items()
+    }
 
-def _compared(people: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(last, first, a_last, a_first, l, f) for names that meet, compared the better way round."""
-    known = _keys(accounts).withColumnsRenamed({"last": "a_last", "first": "a_first"})
-    holders = known.groupBy("key").agg(F.count("*").alias("holders"))
-    by_name = Window.partitionBy("last", "first").orderBy("holders", "key")
-    rare = _keys(people).join(holders, "key").withColumn("rank", F.row_number().over(by_name)).where(
-        F.col("rank") <= RAREST
-    ).select("last", "first", "key")
-    met = rare.join(known, "key").select("last", "first", "a_last", "a_first").distinct()
-    levels = met.select(
+
+def _leveled(pairs: DataFrame) -> DataFrame:
+    """(last, first, a_last, a_first, l, f): how alike two names are, compared the better way round."""
+    levels = pairs.select(
         "*", _level("last", "a_last").alias("l"), _level("first", "a_first").alias("f"),
         _level("last", "a_first").alias("sl"), _level("first", "a_last").alias("sf"),
     )
@@ -107,6 +100,33 @@ def _compared(people: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def _counted(leveled: DataFrame) -> dict[tuple[int, int], int]:
+    """How many pairs have each pattern; there are LEVELS x LEVELS."""
+    return {(r["l"], r["f"]): r["count"] for r in leveled.groupBy("l", "f").count().collect()}
+
+
+def _at_random(people: DataFrame, accounts: DataFrame) -> list[dict[tuple[int, int], int]]:
+    """The patterns of some names, whether they meet or not, as written and swapped."""
+    some = lambda names: names.orderBy(F.xxhash64("last", "first"), "last", "first").limit(RANDOM_NAMES)
+    others = some(accounts).withColumnsRenamed({"last": "a_last", "first": "a_first"})
+    pairs = some(people).repartition(16, "last", "first").crossJoin(F.broadcast(others))
+    return [
+        _counted(pairs.select(_level("last", a).alias("l"), _level("first", b).alias("f")))
+        for a, b in (("a_last", "a_first"), ("a_first", "a_last"))
+    ]
+
+
+def _compared(people: DataFrame, accounts: DataFrame) -> DataFrame:
+    """`_leveled` for names that meet."""
+    known = _keys(accounts).withColumnsRenamed({"last": "a_last", "first": "a_first"})
+    holders = known.groupBy("key").agg(F.count("*").alias("holders"))
+    by_name = Window.partitionBy("last", "first").orderBy("holders", "key")
+    rare = _keys(people).join(holders, "key").withColumn("rank", F.row_number().over(by_name)).where(
+        F.col("rank") <= RAREST
+    ).select("last", "first", "key")
+    return _leveled(rare.join(known, "key").select("last", "first", "a_last", "a_first").distinct())
+
+
 def probable_accounts(silver_credentials: DataFrame, directory: DataFrame) -> DataFrame:
     """(emplid, samaccountname, probability): at most one row per person, the most probable account.
 
@@ -129,12 +149,10 @@ def probable_accounts(silver_credentials: DataFrame, directory: DataFrame) -> Da
         .where("a_last != '' AND a_first != ''").groupBy("a_last", "a_first").agg(F.min("samaccountname").alias("samaccountname"))
     )
     names = people.groupBy("last", "first").agg(F.count("*").alias("people"))
-    compared = cut_lineage(_compared(names.select("last", "first"), accounts.selectExpr("a_last AS last", "a_first AS first")))
-    # Nine patterns at most.
-    counts = {(r["l"], r["f"]): r["count"] for r in compared.groupBy("l", "f").count().collect()}
-    learned = people.sparkSession.createDataFrame(
-        [(*pattern, p) for pattern, p in learn_patterns(counts).items()], "l int, f int, p double"
-    )
+    sides = names.select("last", "first"), accounts.selectExpr("a_last AS last", "a_first AS first")
+    compared = cut_lineage(_compared(*sides))
+    learned = learn_patterns(_counted(compared), _at_random(*sides), sides[0].count() * sides[1].count())
+    learned = people.sparkSession.createDataFrame([(*pattern, p) for pattern, p in learned.items()], "l int, f int, p double")
     likely = compared.join(F.broadcast(learned), ["l", "f"]).where("p > 0.01").join(names, ["last", "first"])
     owners = likely.groupBy("a_last", "a_first").agg(F.sum(F.col("p") * F.col("people")).alias("owners"))
     owned = likely.groupBy("last", "first").agg(F.sum("p").alias("owned"))

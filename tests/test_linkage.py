@@ -60,3 +60,19 @@ def test_no_people_or_accounts(spark):
     some = spark.createDataFrame([("1", "a", "b", None)], CREDENTIALS)
     assert linkage.probable_accounts(*none).count() == 0
     assert linkage.probable_accounts(some, none[1]).count() == 0
+
+
+def test_keys_of_names_are_not_broadcast(spark):
+    made = spark.createDataFrame(names(300, random.Random(5)), "last string, first string")
+    compared = linkage._compared(made, made)
+    assert compared.count() >= 300
+    assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_chance_meetings_hide_no_equal_names():
+    # Of five billion pairs most names that meet have one part in common by chance.
+    met = {(0, 0): 674_000, (0, 3): 99_000, (3, 0): 88_000, (1, 1): 3_500, (2, 3): 11_000, (3, 3): 21_000}
+    at_random = {(0, 0): 3_980_000, (0, 1): 9_000, (1, 0): 10_000, (0, 2): 1_200, (2, 0): 1_400, (0, 3): 850, (3, 0): 950}
+    learned = linkage.learn_patterns(met, [at_random] * 2, 5_400_000_000)
+    assert learned[3, 3] > 0.95 and learned[2, 3] > 0.9
+    assert learned[0, 3] == learned[3, 0] == learned[1, 1] == 0
