@@ -131,3 +131,16 @@ def test_sanitize_names_and_collisions(spark):
     )
     got = {r["col_no"]: r["column_name"] for r in cell_ops.sanitize_columns(cols).collect()}
     assert got == {1: "Account_#", 2: "Cost_USD", 3: "x", 4: "a.b", 5: "a_b", 6: "A_B_2", 7: "col_7", 8: "a_b_3"}
+
+
+def test_kept_columns_are_counted_without_sorting_cells(spark):
+    from rosterlink.operators import cells as cell_ops
+
+    schema = "file_name string, row_no bigint, col_no int, header string, value string"
+    rows = [("a.csv", r, c, "A" if c == 1 else None, "v" if c == 1 or r == 2 else None) for r in range(1, 4) for c in (1, 2, 3)]
+    rows = [(*row[:4], None if row[2] == 3 else row[4]) for row in rows]
+    kept = cell_ops.drop_empty_columns(spark.createDataFrame(rows, schema))
+    assert sorted(tuple(r) for r in kept.collect()) == [("a.csv", 1, "A", 3), ("a.csv", 2, None, 1)]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    first = [line for line in plan.splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in first
