@@ -21,52 +21,49 @@ from rosterlink.sources import landing
 ROSTER_TABLE = "contractor_roster_bronze"
 
 
-def landed_snapshots(landed: DataFrame, routes: DataFrame, cell_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def landed_snapshots(landed: DataFrame, routes: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(snapshots, columns, rows) of all routed exports that could be loaded.
 
     snapshots: path, file_name, table_name, modified and number, counting each
     table's exports from 1 in order.  columns: path and column_name.  rows: path,
     emplid, state and expiry of each row with a value, and whether silver keeps
-    it.  The parsed cells are kept under `cell_path`.
+    it.  They and the parsed cells are kept under `path`.
     """
+    spark = landed.sparkSession
+    # What is read back has its true size, by which Spark chooses how to join it.
+    store = lambda df, name: (df.write.parquet(f"{path}/{name}", compression="zstd"), spark.read.schema(df.schema).parquet(f"{path}/{name}"))[1]
     routed = ingest.route_files(landed, routes).where(F.col("table_name").isNotNull())
     # Paths are unique, file names need not be.
-    cells = landing.store_cells(
-        landing.read_landed(routed.select(F.col("path").alias("file_name"), "content")), cell_path
-    )
-    bad = cells.where(F.col("error").isNotNull()).select("file_name").distinct()
-    good = cells.join(bad, "file_name", "left_anti")
+    cells = store(landing.read_landed(routed.select(F.col("path").alias("file_name"), "content")), "cells")
+    # A file that can't be read has a row with the error and no cells.
+    good = cells.where(F.col("error").isNull())
     named = cell_ops.sanitize_columns(cell_ops.drop_unnamed_columns(cell_ops.drop_empty_columns(good)))
-    columns = named.select(F.col("file_name").alias("path"), "col_no", "column_name")
+    columns = store(named.select(F.col("file_name").alias("path"), "col_no", "column_name"), "columns")
     order = Window.partitionBy("table_name").orderBy("modified", "file_name", "path")
-    snapshots = (
+    snapshots = store(
         routed.select("path", "file_name", "table_name", "modified")
         .join(columns.select("path").distinct(), "path", "left_semi")
-        .withColumn("number", F.row_number().over(order))
+        .withColumn("number", F.row_number().over(order)), "snapshots"
     )
-    value = lambda name: F.max(F.when(F.col("column_name") == name, F.col("value")))
+    name, value = F.col("column_name"), F.col("value")
     is_roster = F.col("table_name") == ROSTER_TABLE
-    rows = (
-        good.where(F.col("value").isNotNull())
+    filled = (
+        good.where(value.isNotNull())
         .select(F.col("file_name").alias("path"), "row_no", "col_no", "value")
-        .join(columns, ["path", "col_no"], "left")
-        .groupBy("path", "row_no")
-        .agg(
-            value("ID").alias("roster_id"), value("Employee_ID").alias("card_id"),
-            value("Contract_Status").alias("contract"), value("Current_Issuance_Status").alias("issuance"),
-            value("Expire_Date").alias("expiry"), F.count("column_name").alias("filled"),
-            F.count_if(F.col("column_name").isin(*ROSTER_COLUMNS)).alias("filled_roster"),
-        )
-        .join(snapshots.select("path", "table_name"), "path")
-        .select(
-            "path",
-            normalize_key(F.when(is_roster, F.col("roster_id")).otherwise(F.col("card_id"))).alias("emplid"),
-            F.trim(F.when(is_roster, F.col("contract")).otherwise(F.col("issuance"))).alias("state"),
-            "expiry",
-            (F.when(is_roster, F.col("filled_roster")).otherwise(F.col("filled")) > 0).alias("in_silver"),
-        )
+        .join(columns, ["path", "col_no"], "left").join(snapshots.select("path", "table_name"), "path")
+    )
+    # Numbers and dates are gathered without sorting all cells; texts, only one a row, by themselves.
+    people = filled.groupBy("path", "row_no").agg(
+        F.max(F.when(name == F.when(is_roster, "ID").otherwise("Employee_ID"), normalize_key(value))).alias("emplid"),
+        F.max(F.when(name == "Expire_Date", rules.parse_expiry(value))).alias("expiry"),
+        (F.count_if(F.when(is_roster, name.isin(*ROSTER_COLUMNS)).otherwise(name.isNotNull())) > 0).alias("in_silver"),
+    )
+    states = (
+        filled.where(name == F.when(is_roster, "Contract_Status").otherwise("Current_Issuance_Status"))
+        .groupBy("path", "row_no").agg(F.trim(F.max("value")).alias("state"))
     )
-    return snapshots, columns, rows
+    rows = people.join(states, ["path", "row_no"], "left").select("path", "emplid", "state", "expiry", "in_silver")
+    return snapshots, columns, store(rows, "rows")
 
 
 def _appearances(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
@@ -150,7 +147,7 @@ def status_trend(snapshots: DataFrame, rows: DataFrame, directory: DataFrame) ->
     )
     held = rows.where("in_silver").join(holding, "path")
     is_roster = F.col("table_name") == ROSTER_TABLE
-    contract = rules.contract_status(F.col("state"), rules.parse_expiry(F.col("expiry")), F.col("day"))
+    contract = rules.contract_status(F.col("state"), F.col("expiry"), F.col("day"))
     roster = held.where(is_roster).groupBy("day", "emplid", contract.alias("contract")).agg(F.count("*").alias("n"))
     cards = (
         held.where(~is_roster & F.col("emplid").isNotNull())

@@ -48,6 +48,12 @@ def test_history_has_a_row_for_each_run(snapshots):
     ]
 
 
+def test_reports_read_stored_rows_instead_of_cells(snapshots):
+    assert all("/rows/part" in file for file in snapshots[2].inputFiles())
+    people = history.status_history(snapshots[0], snapshots[2])
+    assert not [file for file in people.inputFiles() if "/cells/part" in file]
+
+
 def test_trend_equals_a_daily_rebuild_of_the_report(spark, data_dir, scratch):
     """Each day's counts are those of the report built from that day's newest exports."""
     from collections import Counter
