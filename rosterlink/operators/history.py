@@ -19,6 +19,8 @@ from rosterlink.operators.reports import utc_date
 from rosterlink.sources import landing
 
 ROSTER_TABLE = "contractor_roster_bronze"
+# Stored rows take few bytes, by which Spark would give tens of millions to one task.
+FILE_ROWS = 250_000
 
 
 def landed_snapshots(landed: DataFrame, routes: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -30,49 +32,65 @@ def landed_snapshots(landed: DataFrame, routes: DataFrame, path: str) -> tuple[D
     it.  They and the parsed cells are kept under `path`.
     """
     spark = landed.sparkSession
-    # What is read back has its true size, by which Spark chooses how to join it.
-    store = lambda df, name: (df.write.parquet(f"{path}/{name}", compression="zstd"), spark.read.schema(df.schema).parquet(f"{path}/{name}"))[1]
-    routed = ingest.route_files(landed, routes).where(F.col("table_name").isNotNull())
+
+    def store(df, name):
+        # What is read back has its true size, by which Spark chooses how to join it.
+        df.write.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{path}/{name}", compression="zstd")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    # Routes need names only; contents are dealt out once, to be parsed.
+    routed = store(
+        ingest.route_files(landed.select("path", "file_name", "modified"), routes).where(F.col("table_name").isNotNull()), "routed"
+    )
     # Paths are unique, file names need not be.
-    cells = store(landing.read_landed(routed.select(F.col("path").alias("file_name"), "content")), "cells")
+    contents = landed.select(F.col("path").alias("file_name"), "content")
+    cells = landing.read_landed(contents.join(routed.select(F.col("path").alias("file_name")), "file_name", "left_semi"))
+    cells.write.parquet(f"{path}/cells", compression="zstd")
+    cells = spark.read.schema(cells.schema).parquet(f"{path}/cells")
     # A file that can't be read has a row with the error and no cells.
     good = cells.where(F.col("error").isNull())
     named = cell_ops.sanitize_columns(cell_ops.drop_unnamed_columns(cell_ops.drop_empty_columns(good)))
     columns = store(named.select(F.col("file_name").alias("path"), "col_no", "column_name"), "columns")
     order = Window.partitionBy("table_name").orderBy("modified", "file_name", "path")
-    snapshots = store(
+    numbered = store(
         routed.select("path", "file_name", "table_name", "modified")
         .join(columns.select("path").distinct(), "path", "left_semi")
-        .withColumn("number", F.row_number().over(order)), "snapshots"
+        .withColumn("number", F.row_number().over(order))
+        .withColumn("export", F.monotonically_increasing_id()), "snapshots"
     )
     name, value = F.col("column_name"), F.col("value")
     is_roster = F.col("table_name") == ROSTER_TABLE
     filled = (
         good.where(value.isNotNull())
         .select(F.col("file_name").alias("path"), "row_no", "col_no", "value")
-        .join(columns, ["path", "col_no"], "left").join(snapshots.select("path", "table_name"), "path")
-    )
-    # Numbers and dates are gathered without sorting all cells; texts, only one a row, by themselves.
-    people = filled.groupBy("path", "row_no").agg(
+        .join(columns, ["path", "col_no"], "left").join(numbered.select("path", "table_name", "export"), "path")
+    )
+    # Texts can't be gathered without sorting all rows, numbers can; so each state gets a number.
+    is_state = F.coalesce(name == F.when(is_roster, "Contract_Status").otherwise("Current_Issuance_Status"), F.lit(False))
+    in_state = filled.where(is_state).withColumn("state", F.trim(value))
+    states = store(in_state.select("state").distinct().withColumn("state_no", F.monotonically_increasing_id()), "states")
+    coded = in_state.join(states, "state").drop("state").unionByName(filled.where(~is_state), allowMissingColumns=True)
+    people = coded.groupBy("export", "row_no").agg(
         F.max(F.when(name == F.when(is_roster, "ID").otherwise("Employee_ID"), normalize_key(value))).alias("emplid"),
         F.max(F.when(name == "Expire_Date", rules.parse_expiry(value))).alias("expiry"),
         (F.count_if(F.when(is_roster, name.isin(*ROSTER_COLUMNS)).otherwise(name.isNotNull())) > 0).alias("in_silver"),
+        F.max("state_no").alias("state_no"),
     )
-    states = (
-        filled.where(name == F.when(is_roster, "Contract_Status").otherwise("Current_Issuance_Status"))
-        .groupBy("path", "row_no").agg(F.trim(F.max("value")).alias("state"))
-    )
-    rows = people.join(states, ["path", "row_no"], "left").select("path", "emplid", "state", "expiry", "in_silver")
-    return snapshots, columns, store(rows, "rows")
+    rows = people.join(states, "state_no", "left").join(numbered.select("path", "export"), "export")
+    return numbered.drop("export"), columns, store(rows.select("path", "emplid", "state", "expiry", "in_silver"), "rows")
 
 
 def _appearances(snapshots: DataFrame, rows: DataFrame) -> DataFrame:
     """(table_name, emplid, number, states): each person's state in each snapshot that holds them."""
+    # So many tasks that none sorts more than about FILE_ROWS rows, however well they compress.
+    tasks = rows.count() // FILE_ROWS + 1
     return (
         rows.where(F.col("emplid").isNotNull())
         .join(snapshots.select("path", "table_name", "number"), "path")
+        .repartition(tasks, "table_name", "emplid", "number")
         .groupBy("table_name", "emplid", "number")
         .agg(F.sort_array(F.collect_set("state")).alias("states"))
+        .repartition(tasks, "table_name", "emplid")
     )
 
 

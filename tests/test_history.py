@@ -54,6 +54,12 @@ def test_reports_read_stored_rows_instead_of_cells(snapshots):
     assert not [file for file in people.inputFiles() if "/cells/part" in file]
 
 
+def test_people_are_compared_in_tasks_of_bounded_rows(snapshots, monkeypatch):
+    monkeypatch.setattr(history, "FILE_ROWS", 3)
+    seen = history._appearances(snapshots[0], snapshots[2])
+    assert seen.rdd.getNumPartitions() == snapshots[2].count() // 3 + 1 == 4
+
+
 def test_trend_equals_a_daily_rebuild_of_the_report(spark, data_dir, scratch):
     """Each day's counts are those of the report built from that day's newest exports."""
     from collections import Counter
