@@ -21,6 +21,8 @@ from rosterlink.sources import landing
 ROSTER_TABLE = "contractor_roster_bronze"
 # Stored rows take few bytes, by which Spark would give tens of millions to one task.
 FILE_ROWS = 250_000
+# The values that the rules for credentials give.
+CREDENTIAL_STATUSES = ("Active", "Suspended", "Terminated", "Unknown")
 
 
 def landed_snapshots(landed: DataFrame, routes: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -152,47 +154,58 @@ def status_trend(snapshots: DataFrame, rows: DataFrame, directory: DataFrame) ->
     """Gold rows and people per report day and overall status, as the daily run would have found them.
 
     A report day is a day on which an export came in, from the first roster on.
-    Each side is first counted per day, person and what the rules look at; the
+    Records are first counted per day, person and what the rules look at; the
     report's rows are then products of counts, so it is never built day by day.
     """
     dated = snapshots.withColumn("came", utc_date(F.col("modified")))
     first = dated.where(F.col("table_name") == ROSTER_TABLE).agg(F.min("came")).scalar()
     days = dated.select(F.col("came").alias("day")).distinct().where(F.col("day") >= first)
-    # Exports times days, both few: which export each table held on each day.
+    # Tables times days, both few: which export each table held on each day.
     holding = (
         days.join(dated, F.col("came") <= F.col("day"))
         .groupBy("day", "table_name").agg(F.max_by("path", "number").alias("path"))
     )
-    held = rows.where("in_silver").join(holding, "path")
     is_roster = F.col("table_name") == ROSTER_TABLE
     contract = rules.contract_status(F.col("state"), F.col("expiry"), F.col("day"))
-    roster = held.where(is_roster).groupBy("day", "emplid", contract.alias("contract")).agg(F.count("*").alias("n"))
-    cards = (
-        held.where(~is_roster & F.col("emplid").isNotNull())
-        .groupBy("day", "emplid", rules.credential_status(F.col("state")).alias("credential"))
-        .agg(F.count("*").alias("cards"))
+    credential = rules.credential_status(F.col("state"))
+    people = (
+        rows.where("in_silver").join(F.broadcast(holding), "path")
+        .where(is_roster | F.col("emplid").isNotNull())
+        .groupBy("day", "emplid")
+        .agg(
+            *[F.count_if(is_roster & (contract == c)).alias(f"contracts_{c}") for c in ("Active", "Inactive")],
+            *[F.count_if(~is_roster & (credential == c)).alias(f"cards_{c}") for c in CREDENTIAL_STATUSES],
+        )
+        .where("contracts_Active + contracts_Inactive > 0")
     )
     # The rules ask of a description only whether it is there and names a leave.
     leave = F.when(F.col("description").contains(rules.LEAVE_MARKERS[0]) | F.col("description").contains(rules.LEAVE_MARKERS[1]),
                    rules.LEAVE_MARKERS[0]).when(F.col("description").isNotNull(), "")
+    # A person's accounts are a short list, of counts by the day they came; so they aren't repeated for each later day.
     accounts = (
         reconcile.keyed_directory(directory).where(F.col("emplid").isNotNull())
-        .join(roster.select("emplid").distinct(), "emplid", "left_semi")
         .groupBy("emplid", F.col("AD_Account_Status").alias("account"), leave.alias("leave"), utc_date(F.col("ingest_date")).alias("came"))
         .agg(F.count("*").alias("n"))
-        .join(days, F.col("came") <= F.col("day"))
-        .groupBy("day", "emplid", "account", "leave").agg(F.sum("n").alias("accounts"))
+        .groupBy("emplid").agg(F.collect_list(F.struct("account", "leave", "came", "n")).alias("accounts"))
+    )
+    counts = lambda kind, values: F.filter(
+        F.array(*[F.struct(F.lit(v).alias("status"), F.col(f"{kind}_{v}").alias("n")) for v in values]), lambda c: c["n"] > 0
+    )
+    there = F.filter("accounts", lambda a: a["came"] <= F.col("day"))
+    matched = (
+        people.join(accounts, "emplid", "left")
+        .select("day", "emplid", counts("cards", CREDENTIAL_STATUSES).alias("cards"), there.alias("accounts"),
+                F.explode(counts("contracts", ("Active", "Inactive"))).alias("contract"))
+        .select("day", "emplid", "contract", "accounts", F.explode_outer("cards").alias("card"))
+        .select("day", "emplid", "contract", "card", F.explode_outer("accounts").alias("account"))
     )
     status = rules.overall_status(
-        F.col("contract"), F.col("credential"), F.col("account"), F.col("leave"),
-        F.col("cards").isNull().cast("int"), F.col("accounts").isNull().cast("int"),
+        F.col("contract.status"), F.col("card.status"), F.col("account.account"), F.col("account.leave"),
+        F.col("card").isNull().cast("int"), F.col("account").isNull().cast("int"),
     )
     one = F.lit(1)
     return (
-        roster.join(cards, ["day", "emplid"], "left").join(accounts, ["day", "emplid"], "left")
-        .groupBy("day", status.alias("Overall_Status"))
-        .agg(
-            F.sum(F.col("n") * F.coalesce("cards", one) * F.coalesce("accounts", one)).alias("rows"),
-            F.count_distinct("emplid").alias("people"),
-        )
+        matched.groupBy("day", "emplid", status.alias("Overall_Status"))
+        .agg(F.sum(F.col("contract.n") * F.coalesce("card.n", one) * F.coalesce("account.n", one)).alias("rows"))
+        .groupBy("day", "Overall_Status").agg(F.sum("rows").alias("rows"), F.count("emplid").alias("people"))
     )

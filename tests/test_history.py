@@ -60,6 +60,21 @@ def test_people_are_compared_in_tasks_of_bounded_rows(snapshots, monkeypatch):
     assert seen.rdd.getNumPartitions() == snapshots[2].count() // 3 + 1 == 4
 
 
+def test_accounts_are_not_repeated_for_each_day(spark, snapshots):
+    accounts = spark.createDataFrame(
+        [("1", None, None, DAY[0]), ("1", None, "Disabled", DAY[4])],
+        "employeeid string, description string, accountdisabled string, ingest_date timestamp",
+    )
+    trend = history.status_trend(snapshots[0], snapshots[2], accounts)
+    plan = trend._jdf.queryExecution().optimizedPlan().toString()
+    # Only exports are joined with the days on which they were in force.
+    assert sum("Join" in line and "<=" in line for line in plan.splitlines()) == 1
+    # No contract has an expiry, so all need review; the last day has a second account of person 1.
+    assert {r["day"]: (r["rows"], r["people"]) for r in trend.collect()} == {
+        DAY[1].date(): (4, 2), DAY[2].date(): (2, 2), DAY[5].date(): (4, 2)
+    }
+
+
 def test_trend_equals_a_daily_rebuild_of_the_report(spark, data_dir, scratch):
     """Each day's counts are those of the report built from that day's newest exports."""
     from collections import Counter
