@@ -144,3 +144,14 @@ def test_kept_columns_are_counted_without_sorting_cells(spark):
     plan = kept._jdf.queryExecution().sparkPlan().toString()
     first = [line for line in plan.splitlines() if "Aggregate" in line][-1]
     assert "HashAggregate" in first
+
+
+def test_types_are_found_without_joining_cells(spark):
+    cells = spark.createDataFrame(
+        [("a.csv", 1, 1, "7"), ("a.csv", 2, 1, "7.5"), ("a.csv", 1, 2, "x")], "file_name string, row_no bigint, col_no int, value string"
+    )
+    columns = spark.createDataFrame([("a.csv", 1, "n")], "file_name string, col_no int, column_name string")
+    types = cell_ops.infer_column_types(cells, columns)
+    assert [tuple(r) for r in types.collect()] == [("a.csv", 1, "n", "double")]
+    steps = [line for line in types._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line or "Aggregate" in line]
+    assert "Join" in steps[0] and "Aggregate" in steps[1]
