@@ -85,9 +85,7 @@ def refresh_gold(
     old, new = _version(spark, table), f"{root.rstrip('/')}/{uuid.uuid4().hex}"
     store = lambda df, name: (df.write.parquet(f"{new}/{name}"), spark.read.schema(df.schema).parquet(f"{new}/{name}"))[1]
     people = store(fingerprints(roster, credentials, directory, as_of), "people")
-    if old is None:
-        changed, kept, withdrawn = people.select("emplid"), None, None
-    else:
+    if old is not None:
         before = spark.read.parquet(f"{old}/people").select(
             F.col("emplid").alias("_emplid"), F.col("records").alias("_records"), F.col("print").alias("_print"), F.lit(True).alias("_old")
         )
@@ -98,13 +96,16 @@ def refresh_gold(
         )
         report = spark.read.parquet(f"{old}/report")
         kept, withdrawn = _of(report, None, changed, "left_anti"), _of(report, None, changed)
-    added = store(reconcile.master_status(
-        _of(roster, "ID", changed), _of(credentials, "Employee_ID", changed), _of(directory, "employeeid", changed), as_of
-    ), "added")
+        roster, credentials, directory = (
+            _of(roster, "ID", changed), _of(credentials, "Employee_ID", changed), _of(directory, "employeeid", changed)
+        )
+    # New rows are stored in their place; the others follow once the changes are known.
+    added = store(reconcile.master_status(roster, credentials, directory, as_of), "report")
     counted = added.select(*FEED_COLUMNS, F.lit(1).alias("n"))
-    if withdrawn is not None:
+    if old is not None:
         counted = counted.unionByName(withdrawn.select(*FEED_COLUMNS, F.lit(-1).alias("n")))
     changes = store(counted.groupBy(*FEED_COLUMNS).agg(F.sum("n").alias("change")).where("change != 0"), "changes")
-    store(added if kept is None else kept.unionByName(added), "report")
+    if old is not None:
+        kept.write.mode("append").parquet(f"{new}/report")
     register_table(spark, table, f"{new}/report")
     return changes

@@ -1,6 +1,7 @@
 """A report refreshed from changed people equals a full rebuild (all records made up)."""
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 
@@ -71,3 +72,12 @@ def test_unchanged_people_are_not_joined_again(spark, scratch):
     joined_today = spark.table("feed_rows.report").where(F.col("empowhr_ingest_date") == dt.datetime(2026, 1, 2))
     assert [r["emplid"] for r in joined_today.collect()] == [7]
     spark.sql("DROP DATABASE feed_rows CASCADE")
+
+
+def test_joined_rows_are_stored_once(spark, scratch):
+    roster = spark.createDataFrame([("1", "a", "A", None, "2027-01-01", None, dt.datetime(2026, 1, 1))], ROSTER)
+    none = spark.createDataFrame([], CREDENTIALS), spark.createDataFrame([], DIRECTORY)
+    gold_feed.refresh_gold(roster, *none, "2026-01-01", "feed_once.report", scratch)
+    (version,) = os.listdir(scratch)
+    assert sorted(os.listdir(f"{scratch}/{version}")) == ["changes", "people", "report"]
+    spark.sql("DROP DATABASE feed_once CASCADE")
